@@ -120,6 +120,11 @@ def title_text_issues(spark: SparkSession, folder: str) -> DataFrame:
     return quality.title_text_issues(read_table(spark, folder, "title_basics"))
 
 
+def lookalike_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    titles, akas = catalog_tables(spark, folder)
+    return quality.lookalike_clusters(titles, akas)
+
+
 def akas_per_title_stats(spark: SparkSession, folder: str) -> DataFrame:
     return quality.akas_per_title_stats(read_table(spark, folder, "title_akas"))
 

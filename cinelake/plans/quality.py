@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.numbers import round_half_away
 from cinelake.functions.text import split_trimmed
+from cinelake.operators.components import connected_components
 from cinelake.operators.filters import MovieFilter, is_known, is_public_movie
 from cinelake.operators.lists import explode_list
 from cinelake.operators.merge import key_present
@@ -285,3 +286,24 @@ def kpi_by_menu_genre(view: DataFrame, years: tuple[int, int] = DEFAULT_YEARS) -
         counted["newest"],
     )
 
+
+
+def lookalike_clusters(titles: DataFrame, akas: DataFrame) -> DataFrame:
+    """Titles linked, directly or through others, by an equal alternate title in a region.
+
+    A title's link keys are (lower-cased alternate title, region) of its akas rows; only
+    titles present in `titles` take part.  One row per title in a cluster of two or
+    more: tconst, cluster_id (least tconst of the cluster) and size.
+    """
+    nodes = titles.where(F.col("tconst").isNotNull()).select("tconst").distinct()
+    links = akas.where(
+        F.col("titleId").isNotNull() & F.col("title").isNotNull() & F.col("region").isNotNull()
+    ).select(
+        F.col("titleId").alias("node"),
+        F.struct(F.lower("title").alias("t"), F.col("region").alias("r")).alias("key"),
+    )
+    edges = links.join(nodes, links["node"] == nodes["tconst"], "left_semi")
+    comps = connected_components(edges, "node", "key")
+    return comps.where(F.col("size") >= 2).select(
+        F.col("node").alias("tconst"), F.col("component").alias("cluster_id"), "size"
+    )
