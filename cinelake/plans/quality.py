@@ -14,7 +14,7 @@ from cinelake.operators.components import connected_components
 from cinelake.operators.filters import MovieFilter, is_known, is_public_movie
 from cinelake.operators.lists import explode_list
 from cinelake.operators.merge import key_present
-from cinelake.plans.movies import movie_rows
+from cinelake.plans.movies import _CLEAN_MOVIES_CTE, movie_rows
 from cinelake.schemas import (
     AKAS_KEY,
     DEFAULT_YEARS,
@@ -307,3 +307,96 @@ def lookalike_clusters(titles: DataFrame, akas: DataFrame) -> DataFrame:
     return comps.where(F.col("size") >= 2).select(
         F.col("node").alias("tconst"), F.col("component").alias("cluster_id"), "size"
     )
+
+
+# Reference SQL (DuckDB dialect) over the tables registered under their names, stating what
+# the default-parameter reports above return; tests compare the DataFrames with them.
+
+_MENU_LIST = "['Action', 'Adventure', 'Animation', 'Comedy', 'Documentary', 'Drama', 'Horror', 'Romance', 'Sci-Fi', 'Thriller']"
+
+KPI_BY_MENU_GENRE_SQL = _CLEAN_MOVIES_CTE + f"""
+, choices AS (SELECT unnest({_MENU_LIST}) AS genre UNION ALL SELECT NULL)
+SELECT c.genre, CAST(count(p.title IS NOT NULL OR p.release_year IS NOT NULL OR NULL) AS BIGINT) AS total,
+       CAST(round(avg(p.runtime_mins)) AS BIGINT) AS avg_runtime, max(p.release_year) AS newest
+FROM choices c LEFT JOIN passing p
+  ON c.genre IS NULL OR contains(lower(p.genres), lower(c.genre))
+GROUP BY c.genre
+"""
+
+GENRE_YEAR_MATRIX_SQL = _CLEAN_MOVIES_CTE + """
+SELECT release_year, trim(g, ' ') AS genre, CAST(count(*) AS BIGINT) AS total_movies
+FROM clean_movies, unnest(string_split(genres, ',')) AS t(g)
+WHERE release_year IS NOT NULL AND genres IS NOT NULL AND genres <> '\\N'
+GROUP BY 1, 2
+"""
+
+REGION_YEAR_MATRIX_SQL = _CLEAN_MOVIES_CTE + """
+, numbered AS (SELECT *, row_number() OVER () AS rid FROM clean_movies
+               WHERE release_year IS NOT NULL AND available_regions IS NOT NULL
+                 AND available_regions <> 'Unknown')
+, pieces AS (SELECT DISTINCT rid, release_year, trim(r, ' ') AS region_code
+             FROM numbered, unnest(string_split(available_regions, ',')) AS t(r))
+SELECT release_year, region_code, CAST(count(*) AS BIGINT) AS total_movies FROM pieces GROUP BY 1, 2
+"""
+
+GENRE_PAIRS_SQL = _CLEAN_MOVIES_CTE + """
+, numbered AS (SELECT *, row_number() OVER () AS rid FROM passing
+               WHERE genres IS NOT NULL AND genres <> '\\N')
+, pieces AS (SELECT DISTINCT rid, trim(g, ' ') AS genre
+             FROM numbered, unnest(string_split(genres, ',')) AS t(g))
+SELECT a.genre AS genre_a, b.genre AS genre_b, CAST(count(*) AS BIGINT) AS total_movies
+FROM pieces a JOIN pieces b ON a.rid = b.rid AND a.genre < b.genre
+GROUP BY 1, 2
+"""
+
+RUNTIME_BY_GENRE_SQL = _CLEAN_MOVIES_CTE + """
+SELECT trim(g, ' ') AS genre, CAST(count(*) AS BIGINT) AS movies, avg(runtime_mins) AS avg_runtime,
+       min(runtime_mins) AS min_runtime, max(runtime_mins) AS max_runtime
+FROM passing, unnest(string_split(genres, ',')) AS t(g)
+WHERE runtime_mins IS NOT NULL AND genres IS NOT NULL AND genres <> '\\N'
+GROUP BY 1
+"""
+
+TITLES_PER_REGION_SQL = """
+WITH kinds AS (
+  SELECT tconst, bool_or(coalesce(titleType = 'movie' AND NOT isAdult, false)) AS is_movie
+  FROM title_basics WHERE tconst IS NOT NULL GROUP BY tconst
+), pairs AS (
+  SELECT DISTINCT region, titleId FROM title_akas WHERE region IS NOT NULL AND titleId IS NOT NULL
+)
+SELECT p.region, CAST(count(*) AS BIGINT) AS titles, CAST(count(*) FILTER (WHERE k.is_movie) AS BIGINT) AS movies
+FROM pairs p JOIN kinds k ON p.titleId = k.tconst
+GROUP BY p.region
+"""
+
+YEAR_ANOMALIES_SQL = """
+WITH flags AS (
+  SELECT coalesce(titleType = 'movie' AND NOT isAdult, false) AS movie,
+         startYear IS NULL AS null_start,
+         coalesce(startYear < 1890, false) AS before_1890,
+         coalesce(startYear > 2026, false) AS after_2026,
+         coalesce(endYear < startYear, false) AS end_before_start
+  FROM title_basics
+), issues AS (
+  SELECT 'null_start' AS issue, null_start AS hit, movie FROM flags
+  UNION ALL SELECT 'before_1890', before_1890, movie FROM flags
+  UNION ALL SELECT 'after_2026', after_2026, movie FROM flags
+  UNION ALL SELECT 'end_before_start', end_before_start, movie FROM flags
+)
+SELECT issue, CAST(count(*) FILTER (WHERE hit) AS BIGINT) AS titles,
+       CAST(count(*) FILTER (WHERE hit AND movie) AS BIGINT) AS movies
+FROM issues GROUP BY issue
+"""
+
+GENRE_VOCABULARY_SQL = f"""
+WITH numbered AS (
+  SELECT *, row_number() OVER () AS rid FROM title_basics WHERE genres IS NOT NULL AND genres <> '\\N'
+), tokens AS (
+  SELECT DISTINCT rid, trim(g, ' ') AS token, coalesce(titleType = 'movie' AND NOT isAdult, false) AS movie
+  FROM numbered, unnest(string_split(genres, ',')) AS t(g)
+)
+SELECT token, CAST(count(*) AS BIGINT) AS titles, CAST(count(*) FILTER (WHERE movie) AS BIGINT) AS movies,
+       list_contains({_MENU_LIST}, token) AS in_menu,
+       list_filter({_MENU_LIST}, lambda m: contains(lower(token), lower(m))) AS menu_matches
+FROM tokens GROUP BY token
+"""
