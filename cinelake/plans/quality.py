@@ -400,3 +400,60 @@ SELECT token, CAST(count(*) AS BIGINT) AS titles, CAST(count(*) FILTER (WHERE mo
        list_filter({_MENU_LIST}, lambda m: contains(lower(token), lower(m))) AS menu_matches
 FROM tokens GROUP BY token
 """
+
+ORPHAN_AKAS_SQL = """
+SELECT titleId, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT region) AS BIGINT) AS regions
+FROM title_akas
+WHERE titleId IS NOT NULL AND titleId NOT IN (SELECT tconst FROM title_basics WHERE tconst IS NOT NULL)
+GROUP BY titleId
+"""
+
+DUPLICATE_AKA_KEYS_SQL = """
+SELECT titleId, ordering, CAST(count(*) AS BIGINT) AS copies,
+       CAST(count(DISTINCT (titleId, ordering, title, region, language, types, attributes, isOriginalTitle)) AS BIGINT) AS versions
+FROM title_akas WHERE titleId IS NOT NULL AND ordering IS NOT NULL
+GROUP BY titleId, ordering HAVING count(*) > 1
+"""
+
+NULL_KEY_ROWS_SQL = """
+SELECT 'title_basics' AS table_name, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE tconst IS NULL) AS BIGINT) AS null_keys,
+       (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT * FROM title_basics WHERE tconst IS NULL)) AS distinct_null_rows
+FROM title_basics
+UNION ALL
+SELECT 'title_akas', CAST(count(*) AS BIGINT),
+       CAST(count(*) FILTER (WHERE titleId IS NULL OR ordering IS NULL) AS BIGINT),
+       (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT * FROM title_akas WHERE titleId IS NULL OR ordering IS NULL))
+FROM title_akas
+"""
+
+LOOKALIKE_TITLES_SQL = """
+SELECT primaryTitle AS title, startYear AS release_year, runtimeMinutes AS runtime_mins, genres,
+       CAST(count(DISTINCT tconst) AS BIGINT) AS ids, list_sort(list(DISTINCT tconst)) AS tconsts
+FROM title_basics
+WHERE titleType = 'movie' AND NOT isAdult AND tconst IS NOT NULL
+GROUP BY 1, 2, 3, 4 HAVING count(DISTINCT tconst) >= 2
+"""
+
+TITLE_TEXT_ISSUES_SQL = """
+WITH t AS (SELECT primaryTitle AS p FROM title_basics)
+SELECT 'null' AS issue, CAST(count(*) FILTER (WHERE p IS NULL) AS BIGINT) AS titles FROM t
+UNION ALL SELECT 'empty', CAST(count(*) FILTER (WHERE p = '') AS BIGINT) FROM t
+UNION ALL SELECT 'padded', CAST(count(*) FILTER (WHERE starts_with(p, ' ') OR ends_with(p, ' ')) AS BIGINT) FROM t
+UNION ALL SELECT 'quote', CAST(count(*) FILTER (WHERE contains(p, '"')) AS BIGINT) FROM t
+UNION ALL SELECT 'wildcard', CAST(count(*) FILTER (WHERE contains(p, '%') OR contains(p, '_')) AS BIGINT) FROM t
+UNION ALL SELECT 'backslash', CAST(count(*) FILTER (WHERE contains(p, '\\')) AS BIGINT) FROM t
+UNION ALL SELECT 'non_ascii', CAST(count(*) FILTER (WHERE regexp_matches(p, '[^\\x00-\\x7F]')) AS BIGINT) FROM t
+UNION ALL SELECT 'long', CAST(count(*) FILTER (WHERE length(p) > 200) AS BIGINT) FROM t
+"""
+
+RUNTIME_OUTLIERS_SQL = _CLEAN_MOVIES_CTE + """
+SELECT title, release_year, runtime_mins, genres, CASE WHEN runtime_mins <= 0 THEN 'zero' ELSE 'long' END AS kind
+FROM clean_movies WHERE runtime_mins IS NOT NULL AND (runtime_mins <= 0 OR runtime_mins > 300)
+"""
+
+AKAS_PER_TITLE_STATS_SQL = """
+WITH per_title AS (SELECT titleId, count(*) AS akas FROM title_akas WHERE titleId IS NOT NULL GROUP BY titleId)
+SELECT CAST(akas AS BIGINT) AS akas, CAST(count(*) AS BIGINT) AS titles, CAST(akas * count(*) AS BIGINT) AS rows
+FROM per_title GROUP BY akas
+"""

@@ -130,3 +130,64 @@ def arrivals(events: DataFrame) -> DataFrame:
         F.min("event_time").alias("first_put"),
         F.max("event_time").alias("last_put"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the notifications table, stating what the
+# default-parameter landing queries return; tests compare the DataFrames with them.
+_OBJECTS_CTE = """
+WITH ev AS (SELECT DISTINCT * FROM landing_events),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY path ORDER BY event_time DESC, event_type = 'delete' DESC,
+                                                          size_bytes DESC) AS rn
+  FROM ev
+), objects AS (
+  SELECT path, size_bytes, event_time AS modified_at FROM ranked WHERE rn = 1 AND event_type = 'put'
+)
+"""
+
+LANDING_INVENTORY_SQL = _OBJECTS_CTE + "SELECT * FROM objects"
+
+LANDING_ROUTE_SQL = _OBJECTS_CTE + """
+, named AS (SELECT path, regexp_extract(path, '[^/]*$') AS name FROM objects)
+, routed AS (
+  SELECT path, name,
+         replace(CASE WHEN strpos(name, '.tsv') > 0 THEN substr(name, 1, strpos(name, '.tsv') - 1) ELSE name END,
+                 '.', '_') AS dataset
+  FROM named
+)
+SELECT path, name, dataset, dataset || '/' || name AS route_key FROM routed
+"""
+
+SCAN_FILE_PATTERN_SQL = _OBJECTS_CTE + """
+SELECT path, size_bytes FROM objects
+WHERE starts_with(path, '20260111/title_basics/') AND regexp_full_match(path, '.*title.basics.tsv.gz')
+"""
+
+SNAPSHOT_READINESS_SQL = _OBJECTS_CTE + """
+, tagged AS (
+  SELECT split_part(path, '/', 1) AS snapshot_id, size_bytes,
+         starts_with(path, split_part(path, '/', 1) || '/title_basics/')
+           AND regexp_full_match(path, '.*title.basics.tsv.gz') AS is_basics,
+         starts_with(path, split_part(path, '/', 1) || '/title_akas/')
+           AND regexp_full_match(path, '.*title.akas.tsv.gz') AS is_akas,
+         starts_with(path, split_part(path, '/', 1) || '/_ready/') AS is_marker
+  FROM objects
+), counted AS (
+  SELECT snapshot_id,
+         CAST(count(*) FILTER (WHERE is_basics) AS BIGINT) AS basics_files,
+         CAST(count(*) FILTER (WHERE is_akas) AS BIGINT) AS akas_files,
+         CAST(count(*) FILTER (WHERE is_marker) AS BIGINT) AS markers,
+         CAST(coalesce(sum(size_bytes) FILTER (WHERE is_basics OR is_akas), 0) AS BIGINT) AS bytes
+  FROM tagged GROUP BY snapshot_id
+)
+SELECT *, markers > 0 AND basics_files > 0 AND akas_files > 0 AS ready FROM counted
+"""
+
+LATE_NOTIFICATIONS_SQL = """
+WITH ev AS (SELECT DISTINCT *, split_part(path, '/', 1) AS snapshot_id FROM landing_events)
+SELECT e.event_id, e.path, e.snapshot_id,
+       CAST(floor((epoch_us(e.received_at) - epoch_us(e.event_time)) / 1000000) AS BIGINT) AS delay_seconds,
+       EXISTS (SELECT 1 FROM ev o WHERE o.snapshot_id > e.snapshot_id AND o.received_at < e.received_at) AS overtaken
+FROM ev e
+WHERE epoch_us(e.received_at) - epoch_us(e.event_time) > CAST(3600000000 AS BIGINT)
+"""
