@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.numbers import round_half_away
 from cinelake.functions.text import like_term, normalise_term
+from cinelake.plans.movies import _CLEAN_MOVIES_CTE
 
 _US_PER_SECOND = 1_000_000
 
@@ -312,3 +313,68 @@ def request_search_hits(view: DataFrame, requests: DataFrame, shown_limit: int =
         "request_id", F.coalesce("matches", F.lit(0)).cast("long").alias("matches")
     )
     return out.select("request_id", "matches", F.least("matches", F.lit(shown_limit)).cast("long").alias("shown"))
+
+
+# Reference SQL (DuckDB dialect) over the tables registered under their names, stating what
+# the default-parameter reports above return; tests compare the DataFrames with them.  The
+# per-request figures are stated by brute force: every request against every view row.
+
+_UNIQUE = "(SELECT DISTINCT * FROM filter_requests)"
+
+DISTINCT_FILTERS_SQL = f"""
+SELECT min_year, max_year, genres, search_term, CAST(count(DISTINCT request_id) AS BIGINT) AS requests,
+       CAST(count(DISTINCT session_id) AS BIGINT) AS sessions, min(requested_at) AS first_at,
+       max(requested_at) AS last_at
+FROM {_UNIQUE} GROUP BY min_year, max_year, genres, search_term
+"""
+
+POPULAR_SEARCH_TERMS_SQL = f"""
+WITH t AS (SELECT lower(trim(search_term, ' ')) AS term, request_id, session_id FROM {_UNIQUE}
+           WHERE search_term IS NOT NULL)
+SELECT term, CAST(count(DISTINCT request_id) AS BIGINT) AS requests,
+       CAST(count(DISTINCT session_id) AS BIGINT) AS sessions
+FROM t WHERE term <> '' GROUP BY term ORDER BY requests DESC, term LIMIT 20
+"""
+
+SESSION_ACTIVITY_SQL = f"""
+SELECT session_id, CAST(count(DISTINCT request_id) AS BIGINT) AS requests, min(requested_at) AS first_at,
+       max(requested_at) AS last_at,
+       CAST(count(DISTINCT (min_year, max_year, genres, search_term)) AS BIGINT) AS distinct_filters,
+       CAST(count(*) FILTER (WHERE search_term IS NOT NULL AND search_term <> '') AS BIGINT) AS searches
+FROM {_UNIQUE} GROUP BY session_id
+"""
+
+REQUEST_LATENESS_SQL = f"""
+SELECT make_timestamp(CAST(floor(epoch_us(requested_at) / 3600000000) AS BIGINT) * 3600000000) AS hour_start,
+       CAST(count(*) AS BIGINT) AS requests,
+       CAST(count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(requested_at) > 600000000) AS BIGINT) AS late_10m,
+       CAST(max(floor((epoch_us(received_at) - epoch_us(requested_at)) / 1000000)) AS BIGINT) AS max_delay_seconds
+FROM {_UNIQUE} GROUP BY 1
+"""
+
+_REQUEST_MATCHES = _CLEAN_MOVIES_CTE + f"""
+, reqs AS (SELECT * FROM {_UNIQUE})
+, hits AS (
+  SELECT r.request_id, r.search_term, v.*
+  FROM reqs r LEFT JOIN clean_movies v
+    ON v.release_year BETWEEN r.min_year AND r.max_year
+   AND (len(r.genres) = 0
+        OR len(list_filter(r.genres, lambda g: coalesce(contains(lower(v.genres), lower(g)), false))) > 0)
+)
+"""
+
+REQUEST_KPIS_SQL = _REQUEST_MATCHES + """
+SELECT request_id, CAST(count(release_year) AS BIGINT) AS total,
+       CAST(round(avg(runtime_mins)) AS BIGINT) AS avg_runtime, max(release_year) AS newest
+FROM hits GROUP BY request_id
+"""
+
+REQUEST_SEARCH_HITS_SQL = _REQUEST_MATCHES + """
+, counted AS (
+  SELECT request_id,
+         CAST(count(*) FILTER (WHERE lower(title) LIKE '%' || lower(search_term) || '%') AS BIGINT) AS matches
+  FROM hits WHERE search_term IS NOT NULL AND search_term <> ''
+  GROUP BY request_id
+)
+SELECT request_id, matches, least(matches, 100) AS shown FROM counted
+"""
