@@ -187,6 +187,10 @@ def approx_daily_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return request_log.approx_daily_sessions(_requests(spark, folder))
 
 
+def cache_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return request_log.cache_hit_rate(_requests(spark, folder))
+
+
 def request_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return request_log.request_kpis(clean_movies(spark, folder), _requests(spark, folder))
 

@@ -378,3 +378,38 @@ REQUEST_SEARCH_HITS_SQL = _REQUEST_MATCHES + """
 )
 SELECT request_id, matches, least(matches, 100) AS shown FROM counted
 """
+
+
+def cache_hit_rate(requests: DataFrame, ttl_seconds: int = 600) -> DataFrame:
+    """Daily hit rates of the dashboard's result caches, replayed over the request log.
+
+    Two shared caches with entries living `ttl_seconds`: chart panels keyed by (years,
+    genres list as given), and the title table keyed by that plus the search term (NULL
+    and empty both meaning no search).  Per UTC day: requests, panel_hits, table_hits
+    and panel_hit_ratio.
+    """
+    from cinelake.operators.expiry import cache_misses
+
+    reqs = unique_requests(requests).select(
+        "request_id", "requested_at", "min_year", "max_year", "genres",
+        F.coalesce("search_term", F.lit("")).alias("term"),
+    )
+    # Both caches are replayed in one pass: a request appears once per cache, with ids
+    # 2 * request_id (panels) and 2 * request_id + 1 (title table).
+    t = F.unix_micros("requested_at")
+    no_term = F.lit(None).cast("string")
+    panel = reqs.select(F.struct(F.lit(0).alias("cache"), "min_year", "max_year", "genres", no_term.alias("term")).alias("k"),
+                        t.alias("t"), (F.col("request_id") * 2).alias("id"))
+    table = reqs.select(F.struct(F.lit(1).alias("cache"), "min_year", "max_year", "genres", "term").alias("k"),
+                        t.alias("t"), (F.col("request_id") * 2 + 1).alias("id"))
+    misses = cache_misses(panel.unionByName(table), ttl_seconds)
+    flags = misses.groupBy(F.floor(F.col("id") / 2).alias("request_id")).agg(
+        F.max(F.when(F.col("id") % 2 == 0, F.col("miss"))).alias("panel_miss"),
+        F.max(F.when(F.col("id") % 2 == 1, F.col("miss"))).alias("table_miss"),
+    ).join(reqs.select("request_id", utc_day("requested_at").alias("day")), "request_id")
+    return flags.groupBy("day").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count(F.when(~F.col("panel_miss"), 1)).alias("panel_hits"),
+        F.count(F.when(~F.col("table_miss"), 1)).alias("table_hits"),
+    ).select("day", "requests", "panel_hits", "table_hits",
+             (F.col("panel_hits") / F.col("requests")).alias("panel_hit_ratio"))
