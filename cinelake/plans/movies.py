@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.numbers import bucket, round_half_away
-from cinelake.functions.text import contains_pattern
+from cinelake.functions.text import contains_pattern, split_trimmed
 from cinelake.operators.filters import MovieFilter, is_known, is_public_movie, runtime_in_range
 from cinelake.operators.lists import distinct_list, explode_list
 from cinelake.schemas import GENRE_PLACEHOLDER, REGION_PLACEHOLDER, VIEW_COLUMNS, VIEW_KEY
@@ -145,58 +145,84 @@ def search_titles(view: DataFrame, f: MovieFilter = MovieFilter(), term: str | N
     return _newest_first(hits, n).select(*VIEW_COLUMNS)
 
 
-def _panel(name: str, df: DataFrame, label, value, order) -> DataFrame:
-    # Each panel is small by construction (a top-k, a limit, or bounded by the year span
-    # and the bin count), so numbering it in one window partition is cheap.
-    w = Window.orderBy(*order)
-    return df.select(
-        F.lit(name).alias("panel"),
-        label.cast("string").alias("label"),
-        value.cast("long").alias("value"),
-        F.row_number().over(w).cast("int").alias("position"),
+def _facts(view: DataFrame, width: int = 10, hi: int = 300) -> DataFrame:
+    """Every passing view row as its facts for the chart panels: (panel, label, key).
+
+    One row gives one 'kpi' fact, one 'trend' fact, a 'runtime' fact when its runtime is
+    in (0, hi], one 'genres' fact per genre piece and one 'regions' fact per distinct
+    region, with the guards of the panel queries.  key orders trend and runtime labels.
+    """
+    def fact(panel, label, key):
+        return F.struct(F.lit(panel).alias("panel"), label.cast("string").alias("label"),
+                        key.cast("long").alias("key"))
+
+    year = F.col("release_year")
+    bin_ = bucket("runtime_mins", width)
+    genres = F.when(is_known("genres", GENRE_PLACEHOLDER), split_trimmed("genres")).otherwise(
+        F.array().cast("array<string>"))
+    regions = F.when(is_known("available_regions", REGION_PLACEHOLDER),
+                     F.array_distinct(split_trimmed("available_regions"))).otherwise(F.array().cast("array<string>"))
+    none = F.lit(None).cast("long")
+    facts = F.concat(
+        F.array(fact("kpi", F.lit(None), none), fact("trend", year, year)),
+        F.when(runtime_in_range("runtime_mins", 0, hi), F.array(fact("runtime", bin_, bin_))).otherwise(
+            F.array().cast("array<struct<panel:string,label:string,key:bigint>>")),
+        F.transform(genres, lambda g: fact("genres", g, none)),
+        F.transform(regions, lambda r: fact("regions", r, none)),
     )
+    return view.select(F.explode(facts).alias("f"), "runtime_mins", "release_year").select(
+        "f.panel", "f.label", "f.key", "runtime_mins", "release_year")
 
 
-def dashboard_page(view: DataFrame, f: MovieFilter = MovieFilter(), term: str | None = None) -> DataFrame:
-    """All six panels of one page run for one filter, as (panel, label, value, position)."""
-    kpi = kpi_summary(view, f)
-    kpi_rows = kpi.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("total").alias("label"), F.col("total").alias("value"), F.lit(1).alias("position")),
-                F.struct(F.lit("avg_runtime").alias("label"), F.col("avg_runtime").alias("value"), F.lit(2).alias("position")),
-                F.struct(F.lit("newest").alias("label"), F.col("newest").alias("value"), F.lit(3).alias("position")),
-            )
-        ).alias("k")
-    ).select(
-        F.lit("kpi").alias("panel"),
-        F.col("k.label").alias("label"),
-        F.col("k.value").cast("long").alias("value"),
-        F.col("k.position").cast("int").alias("position"),
+def dashboard_page(view: DataFrame, f: MovieFilter = MovieFilter(), term: str | None = None,
+                   k: int = 10, n: int = 100) -> DataFrame:
+    """All six panels of one page run for one filter, as (panel, label, value, position).
+
+    The five chart panels come from one pass over the filtered view: each row is turned
+    into its panel facts, which one aggregation counts (combining map-side); positions
+    are numbered by a window per panel, whose size is bounded by the panel's label
+    count.  The title table is the newest-n query, which needs no regions.
+    """
+    passing = f.apply(view)
+    counted = _facts(passing).groupBy("panel", "label", "key").agg(
+        F.count(F.lit(1)).alias("total_movies"),
+        F.sum("runtime_mins").alias("rt_sum"),
+        F.count("runtime_mins").alias("rt_n"),
+        F.max("release_year").alias("newest"),
     )
-    trend = release_trend(view, f)
-    runtime = runtime_histogram(view, f)
-    genres = top_genres(view, f)
-    regions = top_regions(view, f)
-    titles = search_titles(view, f, term) if term else browse_titles(view, f)
-    title_order = [
+    kpi = counted.where(F.col("panel") == "kpi").agg(
+        F.coalesce(F.sum("total_movies"), F.lit(0)).alias("total"),
+        F.sum("rt_sum").alias("rt_sum"),
+        F.sum("rt_n").alias("rt_n"),
+        F.max("newest").alias("newest"),
+    )
+    avg = F.when(F.col("rt_n") > 0, round_half_away(F.col("rt_sum") / F.col("rt_n")))
+    kpi_rows = kpi.select(F.explode(F.array(
+        F.struct(F.lit("total").alias("label"), F.col("total").cast("long").alias("value"), F.lit(1).alias("position")),
+        F.struct(F.lit("avg_runtime").alias("label"), avg.cast("long").alias("value"), F.lit(2).alias("position")),
+        F.struct(F.lit("newest").alias("label"), F.col("newest").cast("long").alias("value"), F.lit(3).alias("position")),
+    )).alias("r")).select(F.lit("kpi").alias("panel"), "r.label", "r.value", F.col("r.position").cast("int").alias("position"))
+
+    ranked_panel = F.col("panel").isin("genres", "regions")
+    order = F.when(ranked_panel, F.col("total_movies")).otherwise(-F.col("key"))
+    w = Window.partitionBy("panel").orderBy(F.desc(order), F.asc("label"))
+    charts = counted.where(F.col("panel") != "kpi").select(
+        "panel", "label", F.col("total_movies").cast("long").alias("value"),
+        F.row_number().over(w).cast("int").alias("position"),
+    ).where(~ranked_panel | (F.col("position") <= k))
+
+    titles = search_titles(view, f, term, n) if term else browse_titles(view, f, n)
+    title_order = Window.orderBy(
         F.desc_nulls_last("release_year"), F.asc_nulls_last("title"),
         F.asc_nulls_last("runtime_mins"), F.asc_nulls_last("genres"),
-    ]
-    parts = [
-        kpi_rows,
-        _panel("trend", trend, F.col("release_year"), F.col("total_movies"), [F.asc("release_year")]),
-        _panel("runtime", runtime, F.col("runtime_bucket"), F.col("total_movies"), [F.asc("runtime_bucket")]),
-        _panel("genres", genres, F.col("genre"), F.col("total_movies"),
-               [F.desc("total_movies"), F.asc("genre")]),
-        _panel("regions", regions, F.col("region_code"), F.col("total_movies"),
-               [F.desc("total_movies"), F.asc("region_code")]),
-        _panel("titles", titles, F.col("title"), F.col("release_year"), title_order),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    )
+    # The title panel holds at most n rows, so numbering it in one window is cheap.
+    title_rows = titles.select(
+        F.lit("titles").alias("panel"), F.col("title").alias("label"),
+        F.col("release_year").cast("long").alias("value"),
+        F.row_number().over(title_order).cast("int").alias("position"),
+    )
+    return kpi_rows.unionByName(charts).unionByName(title_rows)
 
 
 # Reference SQL (DuckDB dialect) over the tables registered under their names, stating what

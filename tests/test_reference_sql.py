@@ -52,3 +52,23 @@ def test_job_matches_reference_sql(spark, sf001, name):
     want = Counter(tuple(_norm(v) for v in r) for r in res.fetchall())
     got = Counter(tuple(_norm(v) for v in r) for r in df.collect())
     assert got == want
+
+
+def test_dashboard_page_panels_equal_their_queries(spark, sf001):
+    view = jobs.clean_movies(spark, sf001)
+    from cinelake.plans import movies as m
+
+    page = {}
+    for r in m.dashboard_page(view).collect():
+        page.setdefault(r.panel, []).append((r.position, r.label, r.value))
+    k = m.kpi_summary(view).first()
+    assert sorted(page["kpi"]) == [(1, "total", k.total), (2, "avg_runtime", k.avg_runtime), (3, "newest", k.newest)]
+    expected = {
+        "trend": [(str(r.release_year), r.total_movies) for r in m.release_trend(view).collect()],
+        "runtime": [(str(r.runtime_bucket), r.total_movies) for r in m.runtime_histogram(view).collect()],
+        "genres": [(r.genre, r.total_movies) for r in m.top_genres(view).collect()],
+        "regions": [(r.region_code, r.total_movies) for r in m.top_regions(view).collect()],
+        "titles": [(r.title, r.release_year) for r in m.browse_titles(view).collect()],
+    }
+    for panel, rows in expected.items():
+        assert [(label, value) for _, label, value in sorted(page[panel])] == rows, panel
