@@ -11,13 +11,16 @@ jump:
 
 Labels only decrease and always name a node of the same component, so when no label
 changes every node carries its component's least node.  Rounds grow with the
-logarithm of component diameters in practice.  Each round's labels are checkpointed
-to the session's checkpoint directory, which cuts lineage and survives lost executors.
+logarithm of component diameters in practice.  Each round's labels are written to the
+session's shared checkpoint folder and read back, which cuts lineage and survives lost
+executors.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.sources.scratch import materialize
+
 
 def connected_components(edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
     """(node, component, size) for every node of `edges`; component is its least node.
@@ -25,18 +28,24 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key")
     Aggregations combine map-side, so a node or key with a huge number of edges is
     reduced before the shuffle; joins on skewed keys are left to adaptive skew handling.
     """
-    e = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).where(
-        F.col("n").isNotNull() & F.col("k").isNotNull()
-    ).distinct().checkpoint()
-    labels = e.select("n").distinct().select("n", F.col("n").alias("label")).checkpoint()
+    e = materialize(
+        edges.select(F.col(node).alias("n"), F.col(key).alias("k"))
+        .where(F.col("n").isNotNull() & F.col("k").isNotNull())
+        .distinct(),
+        "components-edges",
+    )
+    labels = materialize(e.select("n").distinct().select("n", F.col("n").alias("label")), "components-labels")
     while True:
         key_min = e.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
         node_min = e.join(key_min, "k").groupBy("n").agg(F.min("kl").alias("nl"))
         stepped = labels.join(node_min, "n").select("n", F.least("label", "nl").alias("label"))
         parent = stepped.select(F.col("n").alias("p"), F.col("label").alias("pl"))
-        jumped = stepped.join(parent, stepped["label"] == parent["p"], "left").select(
-            "n", F.least("label", F.coalesce("pl", "label")).alias("label")
-        ).checkpoint()
+        jumped = materialize(
+            stepped.join(parent, stepped["label"] == parent["p"], "left").select(
+                "n", F.least("label", F.coalesce("pl", "label")).alias("label")
+            ),
+            "components-labels",
+        )
         changed = jumped.join(labels.withColumnRenamed("label", "old"), "n").where(
             F.col("label") != F.col("old")
         ).limit(1).count()

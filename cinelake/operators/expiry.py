@@ -16,13 +16,15 @@ The chain is found without walking a key's requests in one task:
 2. pointer doubling: successor^(2^i) tables for i = 0, 1, ... until every pointer runs
    out, each one join; then the chain from each key's first request is expanded through
    the tables from the largest jump down.  Rounds grow with the logarithm of the
-   longest chain.  Each table is checkpointed, which cuts lineage and survives the loss
-   of executors.
+   longest chain.  Each table is written to the shared checkpoint folder and read back,
+   which cuts lineage and survives the loss of executors.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinelake.sources.scratch import materialize
+
 _US = 1_000_000
 
 
@@ -71,16 +73,16 @@ def chain_members(heads: DataFrame, nxt: DataFrame, max_steps: int) -> DataFrame
 
     `max_steps` bounds the number of steps on any chain; the jump tables cover it.
     """
-    jumps = [nxt.select("id", F.col("nxt").alias("j")).checkpoint()]
+    jumps = [materialize(nxt.select("id", F.col("nxt").alias("j")), "cache-jumps")]
     while (1 << len(jumps)) <= max_steps:
         a, b = jumps[-1].alias("a"), jumps[-1].alias("b")
         doubled = a.join(b, F.col("a.j") == F.col("b.id")).select(
             F.col("a.id").alias("id"), F.col("b.j").alias("j")).where(F.col("j").isNotNull())
-        jumps.append(doubled.checkpoint())
+        jumps.append(materialize(doubled, "cache-jumps"))
     reached = heads.select("id").distinct()
     for table in reversed(jumps):
         step = reached.join(table, "id").where(F.col("j").isNotNull()).select(F.col("j").alias("id"))
-        reached = reached.unionByName(step).distinct().checkpoint()
+        reached = materialize(reached.unionByName(step).distinct(), "cache-misses")
     return reached
 
 

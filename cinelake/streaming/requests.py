@@ -34,7 +34,12 @@ def request_kpis_live(stream: DataFrame, view: DataFrame, out_path: str, checkpo
     fresh = stream.dropDuplicates(["request_id"])
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        write_batch(request_log.request_kpis(view, batch), out_path, batch_id)
+        # The batch feeds several actions; keeping it avoids re-running the dedup step.
+        batch.persist()
+        try:
+            write_batch(request_log.request_kpis(view, batch), out_path, batch_id)
+        finally:
+            batch.unpersist()
 
     return run_available(fresh.writeStream.foreachBatch(score), checkpoint)
 
