@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cinelake.functions.numbers import round_half_away
 from cinelake.functions.text import like_term, normalise_term
 from cinelake.plans.movies import _CLEAN_MOVIES_CTE
+from cinelake.sources.scratch import materialize
 
 _US_PER_SECOND = 1_000_000
 
@@ -242,12 +243,22 @@ def _view_cells(view: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def request_kpis(view: DataFrame, requests: DataFrame) -> DataFrame:
-    """Each request's total, rounded mean runtime and newest year under its own filter."""
+def view_cells(view: DataFrame) -> DataFrame:
+    """The view reduced to what per-request figures need, written once.
+
+    One row per (release_year, lower-cased genres) with rows, runtime sum and runtime
+    count: bounded by years times distinct genre lists, however large the view.  Every
+    later join reads this small stored table instead of rebuilding the view.
+    """
+    return materialize(_view_cells(view, []), "view-cells")
+
+
+def request_kpis_from_cells(cells: DataFrame, requests: DataFrame) -> DataFrame:
+    """Per-request headline figures from stored view cells (see view_cells)."""
     reqs = _term_sets(unique_requests(requests))
     filters = reqs.select("terms", "lo", "hi").distinct()
-    cells = _cells_by_terms(_view_cells(view, []), filters.select("terms").distinct(), [])
-    figures = _range_figures(cells, filters, ["terms"])
+    by_terms = _cells_by_terms(cells, filters.select("terms").distinct(), [])
+    figures = _range_figures(by_terms, filters, ["terms"])
     return reqs.join(figures, ["terms", "lo", "hi"], "left").select(
         "request_id",
         F.coalesce("total", F.lit(0)).cast("long").alias("total"),
@@ -256,6 +267,11 @@ def request_kpis(view: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def request_kpis(view: DataFrame, requests: DataFrame) -> DataFrame:
+    """Each request's total, rounded mean runtime and newest year under its own filter."""
+    return request_kpis_from_cells(view_cells(view), requests)
+
+
 def _title_grams(titles: DataFrame, text: str) -> Column:
     """Distinct substrings of length 1, 2 and 3 of a title, with their length."""
     parts = []
@@ -298,16 +314,23 @@ def term_title_matches(titles: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def request_search_hits(view: DataFrame, requests: DataFrame, shown_limit: int = 100) -> DataFrame:
-    """For each request with a search: view rows matching its filter and term, and shown."""
+    """For each request with a search: view rows matching its filter and term, and shown.
+
+    The view is reduced once to cells per (lower-cased title, year, lower-cased genres)
+    and stored; titles are matched to terms on those cells' distinct titles.
+    """
     reqs = _term_sets(unique_requests(requests).where(has_search())).withColumn(
         "term", F.lower("search_term")
     )
     filters = reqs.select("term", "terms", "lo", "hi").distinct()
     terms = filters.select("term").distinct()
-    titled = view.select("*", F.lower("title").alias("t")).where(F.col("t").isNotNull())
-    matches = term_title_matches(titled.select("t").distinct(), terms)
-    rows = titled.join(matches, "t")
-    cells = _cells_by_terms(_view_cells(rows, ["term"]), filters.select("term", "terms").distinct(), ["term"])
+    titled = view.where(F.col("title").isNotNull()).withColumn("t", F.lower("title"))
+    title_cells = materialize(_view_cells(titled, ["t"]), "title-cells")
+    matches = term_title_matches(title_cells.select("t").distinct(), terms)
+    rows = title_cells.join(matches, "t").groupBy("term", "release_year", "g").agg(
+        F.sum("n").alias("n"), F.sum("rt_sum").alias("rt_sum"), F.sum("rt_n").alias("rt_n")
+    )
+    cells = _cells_by_terms(rows, filters.select("term", "terms").distinct(), ["term"])
     figures = _range_figures(cells, filters, ["term", "terms"])
     out = reqs.join(figures, ["term", "terms", "lo", "hi"], "left").select(
         "request_id", F.coalesce("matches", F.lit(0)).cast("long").alias("matches")

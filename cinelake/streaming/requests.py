@@ -27,17 +27,18 @@ def clean_request_log(stream: DataFrame, table_path: str, checkpoint: str) -> St
 def request_kpis_live(stream: DataFrame, view: DataFrame, out_path: str, checkpoint: str) -> StreamingQuery:
     """Headline figures of each newly arrived request under its own filter.
 
-    `view` is the clean view fixed for the run: callers pass a stored copy.  Each
-    micro-batch's new requests (first arrivals only) are scored with the batch query and
-    written to the batch's own folder.
+    The view is fixed for the run: it is reduced once, at start, to the small stored
+    cells the figures need.  Each micro-batch's new requests (first arrivals only) are
+    scored against those cells and written to the batch's own folder.
     """
+    cells = request_log.view_cells(view)
     fresh = stream.dropDuplicates(["request_id"])
 
     def score(batch: DataFrame, batch_id: int) -> None:
         # The batch feeds several actions; keeping it avoids re-running the dedup step.
         batch.persist()
         try:
-            write_batch(request_log.request_kpis(view, batch), out_path, batch_id)
+            write_batch(request_log.request_kpis_from_cells(cells, batch), out_path, batch_id)
         finally:
             batch.unpersist()
 
