@@ -14,19 +14,32 @@ changes every node carries its component's least node.  Rounds grow with the
 logarithm of component diameters in practice.  Each round's labels are written to the
 session's shared checkpoint folder and read back, which cuts lineage and survives lost
 executors.
+
+Every join here is many rows per key to one row per key, and any of those keys can be
+hot: a link key shared by a third of all nodes, a node with a third of all keys, or one
+component holding a third of all nodes (all of them pointing at one label).  Those joins
+split hot keys into salted pieces (see operators.skew), so no task takes a hot key whole.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.operators.skew import hot_keys, hot_threshold, spread_join
 from cinelake.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
+def connected_components(
+    edges: DataFrame,
+    node: str = "node",
+    key: str = "key",
+    min_hot_rows: int = 1_000_000,
+    max_hot: int = 1000,
+) -> DataFrame:
     """(node, component, size) for every node of `edges`; component is its least node.
 
     Aggregations combine map-side, so a node or key with a huge number of edges is
-    reduced before the shuffle; joins on skewed keys are left to adaptive skew handling.
+    reduced before the shuffle.  A node, key or label becomes hot, and is split in
+    joins, at max(min_hot_rows, rows / max_hot) rows.
     """
     e = materialize(
         edges.select(F.col(node).alias("n"), F.col(key).alias("k"))
@@ -35,13 +48,23 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key")
         "components-edges",
     )
     labels = materialize(e.select("n").distinct().select("n", F.col("n").alias("label")), "components-labels")
+    edge_hot = hot_threshold(e.count(), min_hot_rows, max_hot)
+    nodes_hot = hot_threshold(labels.count(), min_hot_rows, max_hot)
+    # The edge list is fixed, so its hot nodes and keys are found once.
+    hot_n = materialize(hot_keys(e, ["n"], edge_hot), "components-hot-nodes")
+    hot_k = materialize(hot_keys(e, ["k"], edge_hot), "components-hot-keys")
+
+    def by_label(many: DataFrame, one: DataFrame, how: str) -> DataFrame:
+        # Labels move every round: their hot set is found inside the round's own plan.
+        return spread_join(many, one, ["label"], how, hot=hot_keys(many, ["label"], nodes_hot))
+
     while True:
-        key_min = e.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
-        node_min = e.join(key_min, "k").groupBy("n").agg(F.min("kl").alias("nl"))
+        key_min = spread_join(e, labels, ["n"], hot=hot_n).groupBy("k").agg(F.min("label").alias("kl"))
+        node_min = spread_join(e, key_min, ["k"], hot=hot_k).groupBy("n").agg(F.min("kl").alias("nl"))
         stepped = labels.join(node_min, "n").select("n", F.least("label", "nl").alias("label"))
-        parent = stepped.select(F.col("n").alias("p"), F.col("label").alias("pl"))
+        parent = stepped.select(F.col("n").alias("label"), F.col("label").alias("pl"))
         jumped = materialize(
-            stepped.join(parent, stepped["label"] == parent["p"], "left").select(
+            by_label(stepped, parent, "left").select(
                 "n", F.least("label", F.coalesce("pl", "label")).alias("label")
             ),
             "components-labels",
@@ -53,6 +76,6 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key")
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
+    return by_label(labels, sizes, "inner").select(
         F.col("n").alias(node), F.col("label").alias("component"), "size"
     )

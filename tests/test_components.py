@@ -38,3 +38,15 @@ def test_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "node string, key string")
     got = {r.node: (r.component, r.size) for r in connected_components(df).collect()}
     assert got == _brute(edges)
+
+
+def test_components_split_hot_keys_nodes_and_labels(spark):
+    rng = random.Random(3)
+    # One key links a third of all edges; one node has many keys; one big component.
+    edges = [(f"n{i}", "hot") for i in range(200)]
+    edges += [("n5", f"many{j}") for j in range(60)]
+    edges += [(f"m{i}", f"c{i}") for i in range(150)] + [(f"m{i + 1}", f"c{i}") for i in range(150)]
+    edges += [(f"x{rng.randrange(80)}", f"r{rng.randrange(50)}") for _ in range(120)]
+    df = spark.createDataFrame(edges, "node string, key string")
+    got = {r.node: (r.component, r.size) for r in connected_components(df, min_hot_rows=10, max_hot=20).collect()}
+    assert got == _brute(edges)
