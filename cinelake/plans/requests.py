@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cinelake.functions.numbers import round_half_away
 from cinelake.functions.text import like_term, normalise_term
 from cinelake.plans.movies import _CLEAN_MOVIES_CTE
-from cinelake.sources.scratch import materialize
+from cinelake.sources.scratch import materialize, shuffle_partitions
 
 _US_PER_SECOND = 1_000_000
 
@@ -288,8 +288,9 @@ def term_title_matches(titles: DataFrame, terms: DataFrame) -> DataFrame:
     """(term, t) for distinct lower-cased titles t matching '%term%' (wildcards kept).
 
     Candidates come from an equi-join on one gram (up to 3 characters) of the term's
-    longest literal fragment, and are then verified with LIKE.  Terms made only of
-    wildcards match every title at least as long as their count of '_' characters.
+    longest literal fragment, and are then verified (containment, or LIKE when the term
+    has wildcards).  Terms made only of wildcards match every title at least as long as
+    their count of '_' characters.
     """
     fragments = F.split(F.col("term"), "[%_]", -1)
     longest = F.aggregate(fragments, F.lit(""), lambda acc, x: F.when(F.char_length(x) > F.char_length(acc), x).otherwise(acc))
@@ -299,9 +300,19 @@ def term_title_matches(titles: DataFrame, terms: DataFrame) -> DataFrame:
         F.least(F.char_length("frag"), F.lit(3)).alias("gn"),
         F.substring("frag", 1, 3).alias("gram"),
     )
-    index = titles.select("t", _title_grams(titles, "t")).select("t", "gr.gn", "gr.gram")
-    candidates = index.join(gram_probe, ["gn", "gram"])
-    hits = candidates.where(F.like(F.col("t"), like_term(F.col("term")))).select("term", "t")
+    # The gram index has dozens of rows per title, but its size is judged before the
+    # explode: spread titles over the session's shuffle partitions first (an explicit
+    # count, which adaptive execution keeps), and join it by shuffling both sides on the
+    # gram, never by broadcasting it.  Skewed grams are split by adaptive skew handling.
+    spread = titles.repartition(shuffle_partitions(titles.sparkSession))
+    index = spread.select("t", _title_grams(spread, "t")).select("t", "gr.gn", "gr.gram")
+    candidates = index.hint("shuffle_merge").join(gram_probe, ["gn", "gram"])
+    # Without '%' or '_' the pattern is plain containment, which needs no per-row regex.
+    wildcard = F.col("term").contains("%") | F.col("term").contains("_")
+    verified = F.when(wildcard, F.like(F.col("t"), like_term(F.col("term")))).otherwise(
+        F.col("t").contains(F.col("term"))
+    )
+    hits = candidates.where(verified).select("term", "t")
 
     wild = probes.where(F.char_length("frag") == 0).select(
         "term", (F.char_length("term") - F.char_length(F.replace("term", F.lit("_"), F.lit("")))).alias("k")
@@ -317,7 +328,8 @@ def request_search_hits(view: DataFrame, requests: DataFrame, shown_limit: int =
     """For each request with a search: view rows matching its filter and term, and shown.
 
     The view is reduced once to cells per (lower-cased title, year, lower-cased genres)
-    and stored; titles are matched to terms on those cells' distinct titles.
+    and stored; titles are matched to terms on those cells' distinct titles, and the
+    matched cells per (term, year, genres) are stored in turn.
     """
     reqs = _term_sets(unique_requests(requests).where(has_search())).withColumn(
         "term", F.lower("search_term")
@@ -327,8 +339,13 @@ def request_search_hits(view: DataFrame, requests: DataFrame, shown_limit: int =
     titled = view.where(F.col("title").isNotNull()).withColumn("t", F.lower("title"))
     title_cells = materialize(_view_cells(titled, ["t"]), "title-cells")
     matches = term_title_matches(title_cells.select("t").distinct(), terms)
-    rows = title_cells.join(matches, "t").groupBy("term", "release_year", "g").agg(
-        F.sum("n").alias("n"), F.sum("rt_sum").alias("rt_sum"), F.sum("rt_n").alias("rt_n")
+    # Stored once: the genre and year-range steps read these cells five times, and each
+    # read would otherwise rerun the title matching.
+    rows = materialize(
+        title_cells.join(matches, "t").groupBy("term", "release_year", "g").agg(
+            F.sum("n").alias("n"), F.sum("rt_sum").alias("rt_sum"), F.sum("rt_n").alias("rt_n")
+        ),
+        "term-cells",
     )
     cells = _cells_by_terms(rows, filters.select("term", "terms").distinct(), ["term"])
     figures = _range_figures(cells, filters, ["term", "terms"])
