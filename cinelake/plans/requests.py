@@ -144,15 +144,17 @@ def genre_term_matches(genre_strings: DataFrame, terms: DataFrame) -> DataFrame:
     lengths = [r[0] for r in terms.select(F.char_length("term")).distinct().collect()]
     if not lengths:
         return genre_strings.sparkSession.createDataFrame([], "g string, term string")
-    pieces = genre_strings.select("g", _substrings("g", lengths, "term")).distinct()
+    spread = genre_strings.repartition(shuffle_partitions(genre_strings.sparkSession))
+    pieces = spread.select("g", _substrings("g", lengths, "term")).distinct()
     return pieces.join(terms, "term").select("g", "term")
 
 
 def _range_figures(cells: DataFrame, filters: DataFrame, keys: list[str]) -> DataFrame:
     """Figures per (keys, lo, hi) from per-year cells (keys, release_year, n, rt_sum, rt_n).
 
-    Prefix sums over years are read at hi and at lo - 1; the newest year is the running
-    maximum of years that have rows, valid when it is at least lo.
+    Prefix sums over years are read at hi and at lo - 1 (one join of both ends to the
+    running sums, computed once); the newest year is the running maximum of years that
+    have rows, valid when it is at least lo.
     """
     data = cells.select(
         *keys, F.col("release_year").alias("y"), F.lit(0).alias("kind"), "n", "rt_sum", "rt_n",
@@ -175,11 +177,23 @@ def _range_figures(cells: DataFrame, filters: DataFrame, keys: list[str]) -> Dat
         F.sum("rt_n").over(w).alias("c_rt"),
         F.max("year_seen").over(w).alias("c_newest"),
     ).where(F.col("kind") == 1).drop("kind")
-    at_hi = running.select(*keys, F.col("y").alias("hi"), F.col("c_n").alias("hn"),
-                           F.col("c_sum").alias("hs"), F.col("c_rt").alias("hr"), "c_newest")
-    at_lo = running.select(*keys, (F.col("y") + 1).alias("lo"), F.col("c_n").alias("ln"),
-                           F.col("c_sum").alias("ls"), F.col("c_rt").alias("lr"))
-    joined = bounds.distinct().join(at_hi, [*keys, "hi"]).join(at_lo, [*keys, "lo"])
+    ends = bounds.distinct().select(
+        *keys, "lo", "hi",
+        F.explode(F.array(
+            F.struct(F.lit(True).alias("upper"), F.col("hi").cast("long").alias("y")),
+            F.struct(F.lit(False).alias("upper"), (F.col("lo") - 1).cast("long").alias("y")),
+        )).alias("e"),
+    ).select(*keys, "lo", "hi", "e.upper", "e.y")
+
+    def at(upper: bool, name: str) -> Column:
+        return F.max(F.when(F.col("upper") == F.lit(upper), F.col(name)))
+
+    joined = ends.join(running, [*keys, "y"]).groupBy(*keys, "lo", "hi").agg(
+        at(True, "c_n").alias("hn"), at(True, "c_sum").alias("hs"), at(True, "c_rt").alias("hr"),
+        at(True, "c_newest").alias("c_newest"),
+        at(False, "c_n").alias("ln"), at(False, "c_sum").alias("ls"), at(False, "c_rt").alias("lr"),
+        F.count(F.lit(1)).alias("ends_found"),
+    ).where(F.col("ends_found") == 2)
     total = F.coalesce(F.col("hn"), F.lit(0)) - F.coalesce(F.col("ln"), F.lit(0))
     rt_n = F.coalesce(F.col("hr"), F.lit(0)) - F.coalesce(F.col("lr"), F.lit(0))
     rt_sum = F.coalesce(F.col("hs"), F.lit(0)) - F.coalesce(F.col("ls"), F.lit(0))
