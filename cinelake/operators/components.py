@@ -24,7 +24,7 @@ split hot keys into salted pieces (see operators.skew), so no task takes a hot k
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.operators.skew import hot_keys, hot_threshold, spread_join
+from cinelake.operators.skew import hot_from_counts, hot_keys, hot_threshold, spread_join
 from cinelake.sources.scratch import materialize
 
 
@@ -41,12 +41,21 @@ def connected_components(
     reduced before the shuffle.  A node, key or label becomes hot, and is split in
     joins, at max(min_hot_rows, rows / max_hot) rows.
     """
-    e = materialize(
+    all_edges = materialize(
         edges.select(F.col(node).alias("n"), F.col(key).alias("k"))
         .where(F.col("n").isNotNull() & F.col("k").isNotNull())
         .distinct(),
         "components-edges",
     )
+    # A key held by one node links nothing: the rounds run on edges of shared keys only,
+    # and nodes left without edges are components of their own.
+    key_rows = all_edges.groupBy("k").agg(F.count(F.lit(1)).alias("_rows"))
+    all_hot_k = hot_from_counts(key_rows, ["k"], hot_threshold(all_edges.count(), min_hot_rows, max_hot))
+    e = materialize(
+        spread_join(all_edges, key_rows.where(F.col("_rows") >= 2).select("k"), ["k"], hot=all_hot_k),
+        "components-shared-edges",
+    )
+    alone = all_edges.select("n").distinct().join(e.select("n").distinct(), "n", "left_anti")
     labels = materialize(e.select("n").distinct().select("n", F.col("n").alias("label")), "components-labels")
     edge_hot = hot_threshold(e.count(), min_hot_rows, max_hot)
     nodes_hot = hot_threshold(labels.count(), min_hot_rows, max_hot)
@@ -76,6 +85,8 @@ def connected_components(
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return by_label(labels, sizes, "inner").select(
+    linked = by_label(labels, sizes, "inner").select("n", "label", "size")
+    single = alone.select("n", F.col("n").alias("label"), F.lit(1).cast("long").alias("size"))
+    return linked.unionByName(single).select(
         F.col("n").alias(node), F.col("label").alias("component"), "size"
     )
