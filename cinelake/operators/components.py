@@ -1,92 +1,86 @@
-"""Connected components of a bipartite graph of nodes and link keys.
+"""Connected components by contracting a graph, in rounds that grow with its logarithm.
 
-Nodes sharing a link key are linked.  Components are found on the (node, key) edge list
-itself, never on node pairs, so a key shared by many nodes costs one edge per node
-rather than a quadratic number of pairs.  Each round is two aggregations and a pointer
-jump:
+Each round orders the nodes by a hash of their ids, new in every round, and points every
+node at its least neighbour, or at itself if it is the least.  Those pointers form trees.
+Following them twice leaves each tree one node or a few, and the edges between those are
+the next round's graph.  Under half of a chain's nodes are left each time, whatever order
+their ids run in: a chain of 1,600 nodes takes about ten rounds.  At the end the rounds' pointers are followed from the last to the first, and
+each component is named by its least id.
 
-  key label  = least node label among the key's nodes
-  node label = least key label among the node's keys
-  node label = label of the node named by its label (pointer jumping)
+Nodes that share a link key are joined through the key's least node, so a key shared by
+many nodes costs one edge per node rather than a quadratic number of pairs.
 
-Labels only decrease and always name a node of the same component, so when no label
-changes every node carries its component's least node.  Rounds grow with the
-logarithm of component diameters in practice.  Each round's labels are written to the
-session's shared checkpoint folder and read back, which cuts lineage and survives lost
-executors.
-
-Every join here is many rows per key to one row per key, and any of those keys can be
-hot: a link key shared by a third of all nodes, a node with a third of all keys, or one
-component holding a third of all nodes (all of them pointing at one label).  Those joins
-split hot keys into salted pieces (see operators.skew), so no task takes a hot key whole.
+A round's pointers and edges are written to the session's shared checkpoint folder and
+read back, which cuts lineage and survives lost executors.  Joins split hot nodes (see
+operators.skew): a node with a third of all edges is never one task's work.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.operators.skew import hot_from_counts, hot_keys, hot_threshold, spread_join
+from cinelake.operators.skew import spread_join
 from cinelake.sources.scratch import materialize
 
 
-def connected_components(
-    edges: DataFrame,
-    node: str = "node",
-    key: str = "key",
-    min_hot_rows: int = 1_000_000,
-    max_hot: int = 1000,
-) -> DataFrame:
-    """(node, component, size) for every node of `edges`; component is its least node.
+def _rank(node: str, turn: int):
+    return F.struct(F.xxhash64(F.col(node), F.lit(turn)).alias("h"), F.col(node).alias("n"))
 
-    Aggregations combine map-side, so a node or key with a huge number of edges is
-    reduced before the shuffle.  A node, key or label becomes hot, and is split in
-    joins, at max(min_hot_rows, rows / max_hot) rows.
-    """
-    all_edges = materialize(
-        edges.select(F.col(node).alias("n"), F.col(key).alias("k"))
-        .where(F.col("n").isNotNull() & F.col("k").isNotNull())
-        .distinct(),
-        "components-edges",
+
+def _contract(edges: DataFrame, rows: int, turn: int) -> tuple[DataFrame, DataFrame]:
+    """(pointers n -> p, edges between the pointed-at nodes) after one round."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.min(_rank("b", turn)).alias("m"))
+    up = materialize(
+        least.select(F.col("a").alias("n"), F.least(F.col("m"), _rank("a", turn))["n"].alias("p")),
+        "components-pointers",
     )
-    # A key held by one node links nothing: the rounds run on edges of shared keys only,
-    # and nodes left without edges are components of their own.
-    key_rows = all_edges.groupBy("k").agg(F.count(F.lit(1)).alias("_rows"))
-    all_hot_k = hot_from_counts(key_rows, ["k"], hot_threshold(all_edges.count(), min_hot_rows, max_hot))
-    e = materialize(
-        spread_join(all_edges, key_rows.where(F.col("_rows") >= 2).select("k"), ["k"], hot=all_hot_k),
-        "components-shared-edges",
+    nodes = up.count()
+    further = up.select(F.col("n").alias("p"), F.col("p").alias("q"))
+    up = materialize(
+        spread_join(up, further, ["p"], rows=nodes).select("n", F.col("q").alias("p")), "components-pointers"
     )
-    alone = all_edges.select("n").distinct().join(e.select("n").distinct(), "n", "left_anti")
-    labels = materialize(e.select("n").distinct().select("n", F.col("n").alias("label")), "components-labels")
-    edge_hot = hot_threshold(e.count(), min_hot_rows, max_hot)
-    nodes_hot = hot_threshold(labels.count(), min_hot_rows, max_hot)
-    # The edge list is fixed, so its hot nodes and keys are found once.
-    hot_n = materialize(hot_keys(e, ["n"], edge_hot), "components-hot-nodes")
-    hot_k = materialize(hot_keys(e, ["k"], edge_hot), "components-hot-keys")
+    left = spread_join(edges, up.select(F.col("n").alias("a"), F.col("p").alias("pa")), ["a"], rows=rows)
+    ends = spread_join(left, up.select(F.col("n").alias("b"), F.col("p").alias("pb")), ["b"], rows=rows)
+    moved = ends.where("pa != pb").select(F.least("pa", "pb").alias("a"), F.greatest("pa", "pb").alias("b"))
+    return up, materialize(moved.distinct(), "components-edges")
 
-    def by_label(many: DataFrame, one: DataFrame, how: str) -> DataFrame:
-        # Labels move every round: their hot set is found inside the round's own plan.
-        return spread_join(many, one, ["label"], how, hot=hot_keys(many, ["label"], nodes_hot))
 
-    while True:
-        key_min = spread_join(e, labels, ["n"], hot=hot_n).groupBy("k").agg(F.min("label").alias("kl"))
-        node_min = spread_join(e, key_min, ["k"], hot=hot_k).groupBy("n").agg(F.min("kl").alias("nl"))
-        stepped = labels.join(node_min, "n").select("n", F.least("label", "nl").alias("label"))
-        parent = stepped.select(F.col("n").alias("label"), F.col("label").alias("pl"))
-        jumped = materialize(
-            by_label(stepped, parent, "left").select(
-                "n", F.least("label", F.coalesce("pl", "label")).alias("label")
-            ),
-            "components-labels",
-        )
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "n").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    linked = by_label(labels, sizes, "inner").select("n", "label", "size")
-    single = alone.select("n", F.col("n").alias("label"), F.lit(1).cast("long").alias("size"))
-    return linked.unionByName(single).select(
-        F.col("n").alias(node), F.col("label").alias("component"), "size"
+def link_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """(node, component) for every node in `links`, pairs of linked nodes.
+
+    Links may repeat, run either way, or join a node to itself; a link with a NULL end is
+    no link.  The component is its least node.  A node without links is not returned.
+    """
+    whole = links.where(F.col(a).isNotNull() & F.col(b).isNotNull())
+    edges = materialize(
+        whole.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct(), "components-edges"
     )
+    loops = edges.where("a = b").select(F.col("a").alias("n"), F.col("a").alias("p"))
+    edges, rounds = edges.where("a != b"), []
+    while rows := edges.count():
+        up, edges = _contract(edges, rows, len(rounds))
+        rounds.append(up)
+    if not rounds:
+        return loops.select(F.col("n").alias("node"), F.col("p").alias("component"))
+    top = rounds.pop()
+    while rounds:
+        later = top.select(F.col("n").alias("p"), F.col("p").alias("q"))
+        top = materialize(
+            spread_join(rounds.pop(), later, ["p"], "left").select("n", F.coalesce("q", "p").alias("p")),
+            "components-pointers",
+        )
+    least = top.groupBy("p").agg(F.min("n").alias("component"))
+    named = spread_join(top, least, ["p"]).select(F.col("n").alias("node"), "component")
+    alone = loops.join(top, "n", "left_anti").select(F.col("n").alias("node"), F.col("p").alias("component"))
+    return named.unionByName(alone)
+
+
+def connected_components(edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
+    """(node, component, size) for every node of `edges`, where nodes sharing a key are linked."""
+    held = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).dropna().distinct()
+    held = materialize(held, "components-keys")
+    # Every node also links to itself, so that nodes whose keys nobody shares are kept.
+    least = held.groupBy("k").agg(F.min("n").alias("least"))
+    labels = materialize(link_components(spread_join(held, least, ["k"]), "n", "least"), "components-labels")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return spread_join(labels, sizes, ["component"]).select(F.col("node").alias(node), "component", "size")

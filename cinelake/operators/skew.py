@@ -1,82 +1,62 @@
 """Joins of a many-rows-per-key side to a one-row-per-key side that split hot keys.
 
 A plain shuffle join sends every row of a key to one task, so a key holding a third of
-the rows makes one task do a third of the work.  Here keys holding at least `threshold`
-rows of the many side are hot: each is given ceil(rows / threshold) salts, its rows are
-spread over them by a hash of the whole row, and its single row on the other side is
-copied once per salt.  Cold keys keep salt 0 and are joined as usual.
+the rows makes one task do a third of the work.  Here a key is hot when it alone holds
+more rows than an even share of one shuffle partition.  Its rows are spread over
+ceil(rows / share) salts by a hash of the whole row, and its single row on the other side
+is copied once per salt.  Other keys keep salt 0.  The plan is the same at every size.
 
 The hot-key list is found by a map-side-combined count per key and broadcast.  Its size
-is bounded by construction: the threshold is at least rows / max_hot, so no more than
-max_hot keys qualify, and the copies added to the one side number at most
-rows / threshold + max_hot <= 2 * max_hot.  The salt is a hash of the row's own values,
-so a recomputed task after a lost executor puts every row under the same salt again.
+is bounded by construction: each hot key fills a partition's share, so there are no more
+of them than shuffle partitions, and the copies added to the one side number at most
+twice that.  The salt is a hash of the row's own values, so a recomputed task after a
+lost executor puts every row under the same salt again.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_PIECES, _SALT = "_hot_pieces", "_hot_salt"
-
+from cinelake.sources.scratch import shuffle_partitions
 
-def hot_threshold(rows: int, min_rows: int, max_hot: int) -> int:
-    """The smallest per-key row count that makes a key hot: at least rows / max_hot."""
-    return max(min_rows, -(-rows // max_hot), 1)
+_PIECES, _SALT = "_hot_pieces", "_hot_salt"
 
 
-def hot_from_counts(counts: DataFrame, keys: list[str], threshold: int, rows: str = "_rows") -> DataFrame:
-    """(keys..., pieces) for the keys of a per-key count table at or above `threshold`."""
-    return counts.where(_all_present(keys) & (F.col(rows) >= threshold)).select(
-        *keys, F.ceil(F.col(rows) / F.lit(threshold)).cast("int").alias(_PIECES)
-    )
+def partition_share(many: DataFrame, rows: int | None = None) -> int:
+    """Rows of `many` in one shuffle partition when they are spread evenly."""
+    rows = many.count() if rows is None else rows
+    return max(-(-rows // shuffle_partitions(many.sparkSession)), 1)
 
 
-def hot_keys(many: DataFrame, keys: list[str], threshold: int) -> DataFrame:
-    """(keys..., pieces) for keys holding at least `threshold` rows of `many`."""
+def hot_keys(many: DataFrame, keys: list[str], share: int) -> DataFrame:
+    """(keys..., pieces) for keys holding more than `share` rows of `many`."""
     # A key with a NULL part matches nothing, so it is never hot.
-    counts = many.where(_all_present(keys)).groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    return hot_from_counts(counts, keys, threshold)
-
-
-def _all_present(keys: list[str]) -> Column:
-    cond = F.col(keys[0]).isNotNull()
-    for k in keys[1:]:
-        cond = cond & F.col(k).isNotNull()
-    return cond
-
-
-def _row_hash(df: DataFrame) -> Column:
-    return F.xxhash64(*[F.col(c) for c in df.columns])
+    present = reduce(Column.__and__, [F.col(k).isNotNull() for k in keys])
+    rows = F.count(F.lit(1))
+    return (
+        many.where(present)
+        .groupBy(*keys)
+        .agg(F.ceil(rows / F.lit(share)).cast("int").alias(_PIECES))
+        .where(F.col(_PIECES) > 1)
+    )
 
 
 def spread_join(
-    many: DataFrame,
-    one: DataFrame,
-    keys: list[str],
-    how: str = "inner",
-    rows: int | None = None,
-    min_rows: int = 1_000_000,
-    max_hot: int = 1000,
-    hot: DataFrame | None = None,
+    many: DataFrame, one: DataFrame, keys: list[str], how: str = "inner", rows: int | None = None
 ) -> DataFrame:
     """many JOIN one USING (keys), `one` holding at most one row per key.
 
     `how` is "inner" or "left" (every row of `many` kept).  `rows` is the row count of
-    `many` when the caller already knows it (it is counted otherwise).  A key becomes
-    hot at max(min_rows, rows / max_hot) rows.  `hot` is a hot-key table made earlier by
-    hot_keys or hot_from_counts with such a threshold, for callers that reuse one.
+    `many` when the caller already knows it (it is counted otherwise).
     """
     if how not in ("inner", "left"):
         raise ValueError("spread_join keeps the many side's rows: how is 'inner' or 'left'")
-    if hot is None:
-        if rows is None:
-            rows = many.count()
-        hot = hot_keys(many, keys, hot_threshold(rows, min_rows, max_hot))
-    hot = F.broadcast(hot)
+    hot = F.broadcast(hot_keys(many, keys, partition_share(many, rows)))
     many_s = many.join(hot, keys, "left").select(
         *many.columns,
         F.when(F.col(_PIECES).isNull(), F.lit(0))
-        .otherwise(F.pmod(_row_hash(many), F.col(_PIECES)))
+        .otherwise(F.pmod(F.xxhash64(*[F.col(c) for c in many.columns]), F.col(_PIECES)))
         .cast("int")
         .alias(_SALT),
     )

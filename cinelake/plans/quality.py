@@ -14,6 +14,7 @@ from cinelake.operators.components import connected_components
 from cinelake.operators.filters import MovieFilter, is_known, is_public_movie
 from cinelake.operators.lists import explode_list
 from cinelake.operators.merge import key_present
+from cinelake.operators.skew import spread_join
 from cinelake.plans.movies import _CLEAN_MOVIES_CTE, movie_rows
 from cinelake.schemas import (
     AKAS_KEY,
@@ -302,7 +303,7 @@ def lookalike_clusters(titles: DataFrame, akas: DataFrame) -> DataFrame:
         F.col("titleId").alias("node"),
         F.struct(F.lower("title").alias("t"), F.col("region").alias("r")).alias("key"),
     )
-    edges = links.join(nodes, links["node"] == nodes["tconst"], "left_semi")
+    edges = spread_join(links.distinct(), nodes.withColumnRenamed("tconst", "node"), ["node"])
     comps = connected_components(edges, "node", "key")
     return comps.where(F.col("size") >= 2).select(
         F.col("node").alias("tconst"), F.col("component").alias("cluster_id"), "size"

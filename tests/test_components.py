@@ -2,7 +2,10 @@
 
 import random
 
-from cinelake.operators.components import connected_components
+import pytest
+
+from cinelake.operators import components
+from cinelake.operators.components import connected_components, link_components
 
 
 def _brute(edges):
@@ -48,5 +51,28 @@ def test_components_split_hot_keys_nodes_and_labels(spark):
     edges += [(f"m{i}", f"c{i}") for i in range(150)] + [(f"m{i + 1}", f"c{i}") for i in range(150)]
     edges += [(f"x{rng.randrange(80)}", f"r{rng.randrange(50)}") for _ in range(120)]
     df = spark.createDataFrame(edges, "node string, key string")
-    got = {r.node: (r.component, r.size) for r in connected_components(df, min_hot_rows=10, max_hot=20).collect()}
+    got = {r.node: (r.component, r.size) for r in connected_components(df).collect()}
     assert got == _brute(edges)
+
+
+@pytest.mark.parametrize("order", ["ascending", "random", "least last"])
+def test_long_chains_take_few_rounds(spark, monkeypatch, order):
+    ids = list(range(1600))
+    if order == "random":
+        random.Random(5).shuffle(ids)
+    elif order == "least last":
+        ids.reverse()
+    rounds = []
+    contract = components._contract
+    monkeypatch.setattr(components, "_contract", lambda *a: rounds.append(1) or contract(*a))
+    chain = spark.createDataFrame(list(zip(ids, ids[1:])), "a long, b long")
+    got = {(r.node, r.component) for r in link_components(chain).collect()}
+    assert got == {(i, 0) for i in ids}
+    assert len(rounds) <= 15
+
+
+def test_links_may_repeat_loop_or_miss_an_end(spark):
+    links = spark.createDataFrame([(3, 2), (2, 3), (2, 2), (7, 7), (None, 1), (9, 8), (8, 3)], "a long, b long")
+    got = {r.node: r.component for r in link_components(links).collect()}
+    assert got == {2: 2, 3: 2, 8: 2, 9: 2, 7: 7}
+    assert link_components(links.where("a > 100")).count() == 0

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from cinelake.operators.skew import hot_keys, hot_threshold, spread_join
+from cinelake.operators.skew import hot_keys, partition_share, spread_join
 
 
 def _many_rows():
@@ -35,21 +35,19 @@ def test_spread_join_equals_plain_join(spark, how, keys):
     one = spark.createDataFrame(_one_rows(), "a string, b int, v string")
     if keys == ["a"]:
         one = one.where("b = 0").drop("b")
-    got = spread_join(many, one, keys, how, min_rows=20, max_hot=50)
+    got = spread_join(many, one, keys, how)
     want = many.join(one, keys, how)
     cols = sorted(want.columns)
     assert sorted(got.columns) == cols
     assert Counter(got.select(cols).collect()) == Counter(want.select(cols).collect())
 
 
-def test_hot_keys_are_bounded_and_split(spark):
+def test_hot_keys_are_those_beyond_a_partitions_share(spark):
     many = spark.createDataFrame(_many_rows(), "a string, b int, x int")
-    rows = many.count()
-    threshold = hot_threshold(rows, 1, 10)
-    assert threshold >= rows / 10
-    hot = {r.a: r._hot_pieces for r in hot_keys(many, ["a"], threshold).collect()}
-    assert set(hot) <= {"hot", "warm"} and hot["hot"] >= 4
-    assert len(hot) <= 10
+    share = partition_share(many)
+    assert share == -(-len(_many_rows()) // int(spark.conf.get("spark.sql.shuffle.partitions")))
+    hot = {r.a: r._hot_pieces for r in hot_keys(many, ["a"], share).collect()}
+    assert set(hot) == {"hot"} and hot["hot"] >= 3
 
 
 def test_spread_join_rejects_joins_that_drop_many_rows(spark):
