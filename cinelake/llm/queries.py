@@ -8,7 +8,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.llm import sentence_pieces, token_counts
+from cinelake.llm import contamination, sentence_pieces, token_counts
 from cinelake.sources.tables import read_table
 
 
@@ -24,3 +24,10 @@ def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document."""
     return sentence_pieces.encode_documents(read_table(spark, folder, "documents"), _tokenizer("piece_bpe_32k.model"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in ten-word passages of the benchmark."""
+    return contamination.contamination_report(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    )
