@@ -8,7 +8,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.llm import contamination, sentence_pieces, token_counts
+from cinelake.llm import contamination, sentence_pieces, shingle_join, token_counts
 from cinelake.sources.tables import read_table
 
 
@@ -31,3 +31,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return contamination.contamination_report(
         read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
     )
+
+
+def shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word shingles."""
+    return shingle_join.shingle_groups(read_table(spark, folder, "documents"))
