@@ -6,9 +6,10 @@ Tokenizer files are looked for in the folder named by TOKENIZER_DIR.
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cinelake.llm import contamination, sentence_pieces, shingle_join, token_counts
+from cinelake.llm import contamination, latent_words, sentence_pieces, shingle_join, token_counts, toxic_spans
 from cinelake.sources.tables import read_table
 
 
@@ -16,6 +17,16 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _fold(folds: int) -> Column:
+    """The fold of a document, from a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document; a seventh of them is held out from training."""
+    return latent_words.score_texts(read_table(spark, folder, "documents"), _fold(7) == 2)
+
+
 def count_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document, and whether it is over 2,048 of them."""
     return token_counts.count_tokens(read_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
@@ -36,3 +47,10 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def shingle_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share four fifths of their five-word shingles."""
     return shingle_join.shingle_groups(read_table(spark, folder, "documents"))
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxic spans and a score for every document; a fifth of the labels is held out."""
+    return toxic_spans.score_toxicity(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), _fold(5) == 0
+    )

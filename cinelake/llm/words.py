@@ -26,8 +26,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-_FOLDED = np.arange(256, dtype=np.uint8)
-_FOLDED[65:91] += 32
+FOLDED = np.arange(256, dtype=np.uint8)
+FOLDED[65:91] += 32
 _BYTE_VALUES = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * np.uint64(_ODD))
 
 # A word runs between ASCII white space.
@@ -50,6 +50,7 @@ class Words(NamedTuple):
     counts: np.ndarray  # words of each row
     first: np.ndarray  # index of each row's first word
     data: np.ndarray  # the rows' bytes
+    row_start: np.ndarray  # each row's first byte
 
 
 _powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
@@ -88,7 +89,7 @@ def byte_rows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, fold: bool = True) -> np.ndarray:
     """A hash of the bytes start..end of every span; `fold` takes A-Z for a-z."""
-    values = _BYTE_VALUES[_FOLDED] if fold else _BYTE_VALUES
+    values = _BYTE_VALUES[FOLDED] if fold else _BYTE_VALUES
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(values[data] * _power("up", len(data)), out=sums[1:])
     return mix((sums[end] - sums[start]) * _power("down", len(data) + 1)[start])
@@ -107,7 +108,7 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray = BETWEEN_SPACES, fold:
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     counts = np.diff(np.searchsorted(start, at))
     hashed = span_hashes(data, start, end, fold)
-    return Words(np.repeat(np.arange(len(at) - 1), counts), start, end, hashed, counts, np.cumsum(counts) - counts, data)
+    return Words(np.repeat(np.arange(len(at) - 1), counts), start, end, hashed, counts, np.cumsum(counts) - counts, data, at[:-1])
 
 
 def take_runs(values: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarray:
