@@ -1,8 +1,8 @@
 """Toxic spans of texts, tagged by a linear-chain conditional random field.
 
 A word's weight comes from the word itself and from its first bytes, so that new forms of
-a known word are recognised.  Two more weights say how likely a toxic word follows a
-clean one, or another toxic one.  Forward-backward sums give every word's probability of
+a known word are recognised.  One more weight says how much likelier a toxic word is after
+another one.  Forward-backward sums give every word's probability of
 being toxic in its whole text.  A text's score is that of its most toxic word.
 
 Labels tell which documents are toxic, not which words.  Training words are therefore
@@ -28,21 +28,21 @@ from cinelake.llm.words import Words, mix, span_hashes, split_words, text_runs
 TOXIC_SAMPLE, CLEAN_SAMPLE, LONGEST = 2_000, 6_000, 8_192
 PREFIXES = (4, 5, 6)
 WEIGHTS = 1 << 20
-STEPS = 20
+ODDS = 10
+TURNS = 3
+RARE = -6.0  # weight of being toxic for a word of which nothing is known
 CLEAN, TOXIC = 0, 1
 
 
 class SpanModel(NamedTuple):
     weights: np.ndarray  # of the hashed forms
-    follow: np.ndarray  # of one tag after another
-    offset: float
+    again: float  # of a toxic word after another one
 
-    def chances(self, forms: np.ndarray, chains: Chains) -> tuple[np.ndarray, np.ndarray]:
-        """(probability that a word is toxic, expected tag pairs) in the order of `chains`."""
-        toxic = np.exp(np.clip(self.weights[forms].sum(1) + self.offset, -30, 30))
-        emit = np.stack([np.ones(len(toxic)), toxic], 1)
-        share, pairs, _, _ = chains.posterior(emit, np.exp(self.follow), np.array([1.0, 0.0]))
-        return share[:, TOXIC], pairs
+    def chances(self, forms: np.ndarray, chains: Chains) -> np.ndarray:
+        """The probability that each word is toxic, in the order of `chains`."""
+        toxic = np.exp(np.clip(self.weights[forms].sum(1) + RARE, -30, 30))
+        follow = np.exp([[0.0, 0.0], [0.0, self.again]])
+        return chains.posterior(np.stack([np.ones(len(toxic)), toxic], 1), follow, np.array([1.0, 0.0]))[0][:, TOXIC]
 
 
 def _forms(words: Words) -> np.ndarray:
@@ -54,46 +54,51 @@ def _forms(words: Words) -> np.ndarray:
     return (np.stack(hashes, 1) % np.uint64(WEIGHTS)).astype(np.int32)
 
 
-def _telling(forms: np.ndarray, row: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Whether each form is in too many toxic documents for chance."""
-    both = np.zeros((2, WEIGHTS))
+def _telling(forms: np.ndarray, word: np.ndarray, row: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Whether each form is in toxic documents too often for chance.
+
+    A form counts once for each word that it follows, so copies of a text add nothing.
+    """
+    before = np.where(np.diff(row, prepend=-1) > 0, np.uint64(0), np.roll(word, 1))
+    n = np.zeros((2, WEIGHTS))
     for column in forms.T:
-        pair = np.unique(row * WEIGHTS + column)
-        np.add.at(both, (toxic[pair // WEIGHTS], pair % WEIGHTS), 1)
-    n, share = both.sum(0), toxic.mean()
-    part = np.clip(both[TOXIC] / np.maximum(n, 1), 1e-9, 1 - 1e-9)
-    evidence = n * (part * np.log(part / share) + (1 - part) * np.log((1 - part) / (1 - share)))
-    return (part > share) & (evidence > np.log(WEIGHTS) + 3)
+        context = mix(before + column.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+        for tag in (CLEAN, TOXIC):
+            at = np.flatnonzero(toxic[row] == tag)
+            once = at[np.unique(context[at], return_index=True)[1]]
+            n[tag] += np.bincount(column[once], minlength=WEIGHTS)
+    whole, share = n.sum(0), n[TOXIC].sum() / n.sum()
+    part = np.clip(n[TOXIC] / np.maximum(whole, 1), 1e-9, 1 - 1e-9)
+    evidence = whole * (part * np.log(part / share) + (1 - part) * np.log((1 - part) / (1 - share)))
+    return (part * (1 - share) > ODDS * share * (1 - part)) & (evidence > np.log(WEIGHTS) + 3)
 
 
 def fit(texts: list[str], toxic: np.ndarray) -> SpanModel:
     """A model from labelled texts; without texts of both kinds it finds every word clean."""
-    model = SpanModel(np.zeros(WEIGHTS), np.zeros((2, 2)), -6.0)
+    model = SpanModel(np.zeros(WEIGHTS), 0.0)
     if len(set(toxic.tolist())) < 2:
         return model
-    forms, counts = [], []
-    for _, run in text_runs(pa.array(texts, pa.string())):
-        words = split_words(run)
-        forms.append(_forms(words))
-        counts.append(words.counts)
-    forms, counts = np.concatenate(forms), np.concatenate(counts)
+    runs = [split_words(run) for _, run in text_runs(pa.array(texts, pa.string()))]
+    counts = np.concatenate([w.counts for w in runs])
     row = np.repeat(np.arange(len(counts)), counts)
-    tags = _telling(forms, row, toxic)[forms].any(1) & (toxic[row] == TOXIC)
-
-    seen = np.zeros((2, 2))
-    before = np.where(np.diff(row, prepend=-1) > 0, False, np.roll(tags, 1))
-    np.add.at(seen, (before.astype(int), tags.astype(int)), 1)
-    chains = Chains(counts)
-    forms, tags = forms[chains.order], tags[chains.order]
-    # Gradient ascent on the likelihood, every weight with its own step size.
-    passed, passed_pairs = np.full(WEIGHTS, 1e-6), np.full((2, 2), 1e-6)
-    for _ in range(STEPS):
-        chance, pairs = model.chances(forms, chains)
-        rise = np.bincount(forms.ravel(), np.repeat(tags - chance, forms.shape[1]), WEIGHTS)
-        passed += rise**2
-        passed_pairs += (seen - pairs) ** 2
-        follow = model.follow + 0.3 * (seen - pairs) / np.sqrt(passed_pairs)
-        model = SpanModel(model.weights + rise / np.sqrt(passed), follow, model.offset)
+    forms = np.concatenate([_forms(w) for w in runs])
+    tags = _telling(forms, np.concatenate([w.hash for w in runs]), row, toxic)[forms].any(1) & (toxic[row] == TOXIC)
+
+    # How much likelier a toxic word is after another one.
+    after = np.roll(tags, 1) & (np.diff(row, prepend=-1) == 0)
+    together, apart = (tags & after).sum() + 1, (tags & ~after).sum() + 1
+    model = model._replace(again=float(np.log(together / (after.sum() + 2) * len(tags) / apart)))
+    # Gradient ascent on the likelihood, run by run, every weight with its own step size.
+    passed = np.full(WEIGHTS, 1e-6)
+    ends = np.cumsum([len(w.row) for w in runs])
+    for _ in range(TURNS):
+        for words, end in zip(runs, ends):
+            chains = Chains(words.counts)
+            at = end - len(words.row) + chains.order
+            rise = np.repeat(tags[at] - model.chances(forms[at], chains), forms.shape[1])
+            rise = np.bincount(forms[at].ravel(), rise, WEIGHTS)
+            passed += rise**2
+            model.weights[:] += rise / np.sqrt(passed)
     return model._replace(weights=model.weights.astype(np.float32))
 
 
@@ -103,6 +108,7 @@ def _sample(docs: DataFrame, labels: DataFrame) -> tuple[list[str], np.ndarray]:
     chosen = F.broadcast(pick(TOXIC, TOXIC_SAMPLE).unionByName(pick(CLEAN, CLEAN_SAMPLE)))
     texts = docs.where(F.octet_length("text") <= LONGEST).select("doc_id", "text").join(chosen, "doc_id")
     rows = texts.select("text", "toxic").toPandas().drop_duplicates("text").sort_values("text")
+    rows = rows.sample(frac=1, random_state=0)
     return rows["text"].tolist(), rows["toxic"].to_numpy(np.int64)
 
 
@@ -117,7 +123,7 @@ def tag_toxic(text: Column, model: SpanModel) -> Column:
             words = split_words(run)
             chains = Chains(words.counts)
             chance = np.zeros(len(words.row))
-            chance[chains.order] = model.chances(_forms(words)[chains.order], chains)[0]
+            chance[chains.order] = model.chances(_forms(words)[chains.order], chains)
             score = np.zeros(len(run))
             np.maximum.at(score, words.row, chance)
             toxic = np.flatnonzero(chance >= 0.5)
