@@ -5,8 +5,10 @@ joined exactly afterwards.  Its size is the same for any number of hashes, which
 may be sent to every task.
 """
 
+from collections.abc import Callable
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BITS = 22
@@ -30,3 +32,18 @@ class HashFilter:
             cell = (hashes >> np.uint64(shift)) & np.uint64((1 << BITS) - 1)
             found &= (self._packed[cell >> np.uint64(3)] >> (7 - (cell & np.uint64(7))).astype(np.uint8)) & 1 == 1
         return found
+
+
+def native_filter(hashes: DataFrame) -> Callable[[Column], Column]:
+    """The same test as a column expression, with one bit for each hash."""
+    cell = lambda h: h.bitwiseAND((1 << BITS) - 1)
+    # Each word of the table holds 32 cells.
+    word = lambda h: F.shiftright(cell(h), 5).cast("int")
+    place = lambda h: cell(h).bitwiseAND(31).cast("int")
+    one = F.col(hashes.columns[0])
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place(one))
+    words = hashes.groupBy(word(one).alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    table = np.zeros(1 << (BITS - 5), np.int64)
+    table[words["word"]] = words["bits"]
+    held = F.split(F.lit(",".join(map(str, table.tolist()))), ",").cast("array<bigint>")
+    return lambda h: F.getbit(F.get(held, word(h)), place(h)) == 1
