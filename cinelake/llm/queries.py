@@ -9,7 +9,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.llm import contamination, latent_words, sentence_pieces, shingle_join, token_counts, toxic_spans
+from cinelake.llm import close_vectors, contamination, language_id, latent_words, secret_scan
+from cinelake.llm import sentence_pieces, shingle_join, token_counts, toxic_spans
+from cinelake.llm import repeated_lines as line_dedup
 from cinelake.sources.tables import read_table
 
 
@@ -54,3 +56,24 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return toxic_spans.score_toxicity(
         read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), _fold(5) == 0
     )
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document."""
+    return secret_scan.secret_report(read_table(spark, folder, "documents"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that earlier ones have."""
+    return line_dedup.line_report(read_table(spark, folder, "documents"))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every page, learnt from the languages of the documents."""
+    documents = read_table(spark, folder, "documents")
+    return language_id.page_languages(read_table(spark, folder, "pages"), documents)
+
+
+def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings with the same label that point almost the same way."""
+    return close_vectors.vector_groups(read_table(spark, folder, "embeddings"))
