@@ -72,7 +72,7 @@ def train(texts: DataFrame) -> TextModel:
     counts = labelled.mapInArrow(_count_runs, "lang string, cell long, n long")
     counts = counts.groupBy("lang", "cell").agg(F.sum("n").alias("n")).toPandas()  # CELLS rows a language at most
     languages = sorted(counts["lang"].unique())
-    table = np.full((CELLS, len(languages)), 0.5)
+    table = np.full((CELLS, len(languages)), 0.01)
     table[counts["cell"], np.searchsorted(languages, counts["lang"]) if languages else []] += counts["n"]
     return TextModel(languages, np.log((1 - ANYTHING) * table / table.sum(0) * CELLS + ANYTHING))
 
@@ -94,6 +94,8 @@ def text_evidence(text: Column, model: TextModel) -> Column:
 
 
 def _numbers(values: np.ndarray) -> Column:
+    if not values.size:
+        return F.array().cast("array<double>")
     return F.split(F.lit(",".join(map(repr, values.ravel().tolist()))), ",").cast("array<double>")
 
 
@@ -125,8 +127,8 @@ def identify_languages(rows: DataFrame, text: Column, declared: Column, host: Co
     trust = np.full((size + 1, size), 0.5)
     for r in small.groupBy("said").agg(total.alias("n")).collect():  # one row a language, and one for none
         trust[r["said"]] += r["n"]
-    prior = _numbers(trust.sum(1) * 0 if not size else trust.sum(0) / trust.sum())
-    trust = _numbers(np.log(trust / trust.sum(0)) if size else trust)
+    prior = _numbers(trust.sum(0) / trust.sum())
+    trust = _numbers(np.log(trust / trust.sum(0)))
 
     for n in LEVELS:
         # Written first, so that Spark knows its size and sends it to all tasks only if it is small.

@@ -9,10 +9,13 @@ Everything runs as built-in column expressions.
 """
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.sources.scratch import materialize
+
 # kind: (pattern, group that holds the secret, least characters of that group)
 KNOWN_FORMS = {
     "assign": (
@@ -23,6 +26,8 @@ KNOWN_FORMS = {
     "access": (r"AKIA[A-Z0-9]+", 0, 16),
     "hex": (r"[0-9a-f]+", 0, 32),
 }
+# Strings of which a text with an assigned secret has one, in either case.
+NAMES = ("passw", "secret", "token", "api")
 RANDOM = "random"
 LONG_WORD = r"[A-Za-z0-9+/_=-]{16,}"
 # Natural logarithm of the likelihood ratio from which a word is a secret.
@@ -32,8 +37,11 @@ ASCII = 128
 _SPANS = "array<struct<start: int, end: int, value: string>>"
 
 
-def _matches(text: Column, pattern: str, group: int = 0, least: int = 1) -> Column:
-    """(start, end, value) of the matches of `pattern` whose `group` has `least` characters."""
+def _matches(text: Column, possible: Column, pattern: str, group: int = 0, least: int = 1) -> Column:
+    """(start, end, value) of the matches of `pattern` whose `group` has `least` characters.
+
+    `possible` is a test that is quicker than the pattern and true for every text with a match.
+    """
     parts = F.arrays_zip(
         F.split(text, pattern, -1),
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
@@ -49,9 +57,16 @@ def _matches(text: Column, pattern: str, group: int = 0, least: int = 1) -> Colu
 
     none = F.array().cast(_SPANS)
     found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("found")), add)["found"]
-    # A run of `least` characters is quicker to rule out than to cut the text at every match.
-    probe = f"{pattern[:-1]}{{{least},}}" if group == 0 and pattern.endswith("]+") and least > 1 else pattern
-    return F.when(text.rlike(probe), found).otherwise(none)
+    return F.when(possible, found).otherwise(none)
+
+
+def _possible(text: Column, kind: str) -> Column:
+    if kind == "assign":
+        folded = F.lower(text)
+        return reduce(Column.__or__, (F.contains(folded, F.lit(name)) for name in NAMES))
+    if kind == "access":
+        return F.contains(text, F.lit("AKIA"))
+    return text.rlike("[0-9a-f]{32}")
 
 
 def _of_kind(matches: Column, order: int, kind: str) -> Column:
@@ -68,7 +83,10 @@ def known_secrets(text: Column) -> Column:
 
     Matches of one form don't overlap.  Positions count characters, `end` is exclusive.
     """
-    parts = [_of_kind(_matches(text, *form), n, kind) for n, (kind, form) in enumerate(KNOWN_FORMS.items())]
+    parts = [
+        _of_kind(_matches(text, _possible(text, kind), *form), n, kind)
+        for n, (kind, form) in enumerate(KNOWN_FORMS.items())
+    ]
     return F.array_sort(F.concat(*parts))
 
 
@@ -76,12 +94,23 @@ def _covered(spans: Column, word: Column) -> Column:
     return F.exists(spans, lambda s: (s["start"] < word["end"]) & (word["start"] < s["end"]))
 
 
-def labelled_words(docs: DataFrame) -> DataFrame:
-    """(word, secret) for every long word of `docs`; secret if it lies in a known form."""
-    found = docs.where(F.col("text").rlike(LONG_WORD)).select(
-        _matches(F.col("text"), LONG_WORD).alias("words"), known_secrets(F.col("text")).alias("known")
+def mark_words(docs: DataFrame) -> DataFrame:
+    """doc_id, known secrets and long words (start, end, value) of every row of `docs` (doc_id, text).
+
+    Texts are read once, here; what is found in them is written and small.  A null or empty
+    text has nothing.
+    """
+    text = F.coalesce("text", F.lit(""))
+    long = text.rlike(LONG_WORD)
+    return materialize(
+        docs.select("doc_id", known_secrets(text).alias("known"), _matches(text, long, LONG_WORD).alias("words")),
+        "secret-words",
     )
-    return found.select(F.explode("words").alias("w"), "known").select(
+
+
+def labelled_words(marked: DataFrame) -> DataFrame:
+    """(word, secret) for every long word of `marked`; secret if it lies in a known form."""
+    return marked.select(F.explode("words").alias("w"), "known").select(
         F.col("w.value").alias("word"), _covered(F.col("known"), F.col("w")).alias("secret")
     )
 
@@ -121,20 +150,16 @@ def randomness(word: Column, ratios: Column) -> Column:
     return F.aggregate(_pairs(word), F.lit(0.0), lambda total, pair: total + F.get(ratios, pair))
 
 
-def find_secrets(docs: DataFrame, ratios: Column) -> DataFrame:
-    """doc_id, known and random of every row of `docs` (doc_id, text).
+def find_secrets(marked: DataFrame, ratios: Column) -> DataFrame:
+    """doc_id, known and random of every row of `marked`, which mark_words gives.
 
     `known` holds the secrets of the known forms, `random` the long words outside of them
-    that look random, both as known_secrets gives them.  A null or empty text has none.
-    Repeated rows stay as they are, and other columns are not read.
+    that look random, both as known_secrets gives them.  Repeated rows stay as they are.
     """
-    text = F.coalesce("text", F.lit(""))
-    known = docs.select("doc_id", text.alias("text"), known_secrets(text).alias("known"))
     words = F.filter(
-        _matches(F.col("text"), LONG_WORD),
-        lambda w: ~_covered(F.col("known"), w) & (randomness(w["value"], ratios) >= EVIDENCE),
+        "words", lambda w: ~_covered(F.col("known"), w) & (randomness(w["value"], ratios) >= EVIDENCE)
     )
-    return known.select("doc_id", "known", _of_kind(words, len(KNOWN_FORMS), RANDOM).alias("random"))
+    return marked.select("doc_id", "known", _of_kind(words, len(KNOWN_FORMS), RANDOM).alias("random"))
 
 
 def _listed(spans: Column) -> Column:
@@ -144,7 +169,8 @@ def _listed(spans: Column) -> Column:
 def secret_report(docs: DataFrame) -> DataFrame:
     """Counts and spans of the secrets of every row, with models trained on `docs` itself."""
     count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    return find_secrets(docs, train(labelled_words(docs))).select(
+    marked = mark_words(docs)
+    return find_secrets(marked, train(labelled_words(marked))).select(
         "doc_id",
         *(count(kind) for kind in KNOWN_FORMS),
         F.size("random").cast("long").alias("n_random"),
