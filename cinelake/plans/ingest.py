@@ -103,7 +103,7 @@ def reject_summary(rejects: DataFrame) -> DataFrame:
 
 def dataset_files(objects: DataFrame, dataset: str) -> DataFrame:
     """Selected files of `dataset` across every snapshot: path, size_bytes, snapshot_id."""
-    folder = F.element_at(F.split("path", "/"), 2)
+    folder = F.get(F.split("path", "/"), F.lit(1))
     return objects.where(
         (folder == F.lit(dataset)) & landing.full_match("path", FILE_PATTERNS[dataset])
     ).select("path", "size_bytes", landing.snapshot_of("path").alias("snapshot_id"))

@@ -181,10 +181,11 @@ def genre_vocabulary(titles: DataFrame) -> DataFrame:
 def orphan_akas(akas: DataFrame, titles: DataFrame) -> DataFrame:
     """Alternate-title ids with no production title: rows and distinct regions."""
     ids = titles.where(F.col("tconst").isNotNull()).select(F.col("tconst").alias("titleId"))
-    orphans = akas.where(F.col("titleId").isNotNull()).join(ids, "titleId", "left_anti")
-    return orphans.groupBy("titleId").agg(
+    # Aggregated first: a title with a large share of all rows is one row in the join.
+    per_title = akas.where(F.col("titleId").isNotNull()).groupBy("titleId").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("region").alias("regions")
     )
+    return per_title.join(ids, "titleId", "left_anti")
 
 
 def duplicate_aka_keys(akas: DataFrame) -> DataFrame:

@@ -64,9 +64,10 @@ def read_lines(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
     )
     root_path = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:/*", "/", base)
     prefix = "^.*?" + re.escape(root_path.lstrip("/")) + "/"
-    return numbered.select(
-        F.regexp_replace("file", prefix, "").alias("path"), "line_no", "line"
-    )
+    # Spark gives file names as URLs, in which spaces and percent signs are encoded.
+    decoded = F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B")))
+    file = F.when(F.contains("file", F.lit("%")), decoded).otherwise(F.col("file"))
+    return numbered.select(F.regexp_replace(file, prefix, "").alias("path"), "line_no", "line")
 
 
 def data_lines(lines: DataFrame) -> DataFrame:

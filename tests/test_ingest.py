@@ -5,7 +5,7 @@ import gzip
 import os
 
 from cinelake.plans.ingest import SnapshotLoad, header_drift, null_token_profile, ragged_row_profile
-from cinelake.sources import landing
+from cinelake.sources import landing, tsv
 
 HEADER = "tconst\ttitleType\tprimaryTitle\toriginalTitle\tisAdult\tstartYear\tendYear\truntimeMinutes\tgenres"
 AKAS_HEADER = "titleId\tordering\ttitle\tregion\tlanguage\ttypes\tattributes\tisOriginalTitle"
@@ -104,3 +104,13 @@ def test_profiles(spark, scratch):
     ragged = [(r.dataset, r.short_lines, r.long_lines) for r in ragged_row_profile(load).collect()]
     assert ragged == [("title_basics", 1, 1)]
     assert header_drift(load).count() == 0
+
+
+def test_paths_with_spaces_and_signs_are_exact(spark, scratch):
+    root = f"{scratch}/landing area 100%"
+    key = "20260104/title_basics/p 0+1%20/title.basics.tsv.gz"
+    os.makedirs(os.path.dirname(f"{root}/{key}"))
+    with gzip.open(f"{root}/{key}", "wt") as f:
+        f.write("header\nline\n")
+    lines = tsv.read_lines(spark, root, [key]).collect()
+    assert [(r.path, r.line_no, r.line) for r in lines] == [(key, 1, "header"), (key, 2, "line")]
