@@ -29,7 +29,7 @@ MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 # Units whose ids a worker process remembers before it starts afresh.
-REMEMBERED_UNITS = 300_000
+REMEMBERED_UNITS = 100_000
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -182,22 +182,27 @@ def _read(model_file: str) -> bytes:
 
 
 def encode_pieces(text: Column, model_file: str) -> Column:
-    """(ids, parity) of a text; parity tells whether both libraries give these ids.
+    """(ids, parity, decodes_back) of a text.
 
+    parity tells whether both libraries give these ids, decodes_back whether the ids give
+    the same text again; that is checked here, so that no other process needs the model.
     A null or empty text has no ids.  No begin or end ids are added, and strings that look
     like control pieces are plain text.  `model_file` is read on the driver.
     """
     model = _read(model_file)
 
-    @F.arrow_udf("struct<ids: array<int>, parity: boolean>")
+    @F.arrow_udf("struct<ids: array<int>, parity: boolean, decodes_back: boolean>")
     def encoded(texts: pa.Array) -> pa.Array:
-        ids, counts, parity = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], [np.zeros(0, bool)]
+        ids, counts, parity, back = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], [np.zeros(0, bool)], []
         for _, run in text_runs(texts):
-            for kept, part in zip((ids, counts, parity), piece_model(model).encode(run)):
+            parts = piece_model(model).encode(run)
+            for kept, part in zip((ids, counts, parity), parts):
                 kept.append(part)
+            back += [a == (b or "") for a, b in zip(piece_model(model).decode(*parts[:2]), run.to_pylist())]
         offsets = np.cumsum(np.concatenate(counts)).astype(np.int32)
         lists = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids)))
-        return pa.StructArray.from_arrays([lists, pa.array(np.concatenate(parity))], ["ids", "parity"])
+        columns = [lists, pa.array(np.concatenate(parity)), pa.array(back, pa.bool_())]
+        return pa.StructArray.from_arrays(columns, ["ids", "parity", "decodes_back"])
 
     return encoded(text)
 
@@ -222,11 +227,11 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     doesn't, for that character stands for a space in every model.  Every row gives one
     row, repeated ones too; other columns are not read.
     """
-    encoded = docs.select("doc_id", "text", encode_pieces(F.col("text"), model_file).alias("e"))
+    encoded = docs.select("doc_id", encode_pieces(F.col("text"), model_file).alias("e"))
     return encoded.select(
         "doc_id",
         F.col("e.ids").alias("ids"),
         F.size("e.ids").cast("long").alias("n_tokens"),
         F.col("e.parity").alias("parity"),
-        (decode_pieces(F.col("e.ids"), model_file) == F.coalesce("text", F.lit(""))).alias("decodes_back"),
+        F.col("e.decodes_back").alias("decodes_back"),
     )
