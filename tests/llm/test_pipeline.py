@@ -11,11 +11,11 @@ def test_every_stage_takes_effect(spark, scratch):
     text = lambda n: " ".join(rng.choices(words, k=n))
     clean = [(i, text(60), "en", "a", 5) for i in range(30)]
     item = text(25)
-    # One word in the middle of either half differs, so no line repeats.
+    # One word differs and the text is broken into two lines, so no line repeats.
     near = clean[0][1].split()
     near[3] = "different"
     docs = clean + [
-        (50, " ".join(near), "en", "b", 5),
+        (50, " ".join(near[:30]) + "\n" + " ".join(near[30:]), "en", "b", 5),
         (51, f"{text(20)} {item}", "en", "b", 5),
         (52, clean[1][1], "en", "b", 5),
         (53, "%$ #@ !! ~~ ^^ && ** " * 30, None, "b", 5),
