@@ -7,8 +7,8 @@ from the scores, or a BPE model whose merges are ordered by them.
 No piece reaches past a space into the next word, so a text's ids are those of its units:
 each unit is a word with the spaces before it, and the first one gets the marker of the
 text's start.  Units are encoded in multithreaded batches, once per worker process, and
-each is checked against the sentencepiece library.  Should the two differ, that
-library's ids are taken, and the text is marked.
+each is checked against the sentencepiece library.  Should the two differ, the text is
+marked.
 """
 
 import struct
@@ -121,13 +121,12 @@ class PieceModel:
         at = len(self._ids)
         for key, unit, own, theirs in zip(keys, units, encoded, expected):
             comparable = not self.dummy_prefix or (unit.startswith(MARK) and len(unit) > 1)
-            ids = theirs if comparable else own
             self._known[key] = len(self._first)
             self._first.append(at)
-            self._size.append(len(ids))
-            self._same.append(ids == own)
-            at += len(ids)
-            flat.append(np.array(ids, np.int32))
+            self._size.append(len(own))
+            self._same.append(not comparable or own == theirs)
+            at += len(own)
+            flat.append(np.array(own, np.int32))
         self._ids = np.concatenate(flat)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

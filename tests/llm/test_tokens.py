@@ -1,5 +1,8 @@
 """Token counts and SentencePiece ids against the libraries' own results on whole texts."""
 
+from types import SimpleNamespace
+
+import pyarrow as pa
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -41,4 +44,13 @@ def test_sentence_pieces_round_trip(spark, tokenizer_file):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, ids string")
     got = {r.doc_id: r for r in sentence_pieces.encode_documents(docs, file).collect()}
     assert {i: r.ids for i, r in got.items()} == {i: library.encode(t or "") for i, t in enumerate(TEXTS)}
-    assert all(r.decodes_back for r in got.values())
+    assert all(r.decodes_back and r.parity for r in got.values())
+
+
+def test_other_ids_of_the_sentencepiece_library_only_mark_the_text(tokenizer_file):
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
+        model = sentence_pieces.PieceModel(f.read())
+    expected = model.reference.encode("Hello world")
+    model.reference = SimpleNamespace(encode=lambda units: [[0] for _ in units])
+    ids, _, parity = model.encode(pa.array(["Hello world"]))
+    assert (ids.tolist(), parity.tolist()) == (expected, [False])
