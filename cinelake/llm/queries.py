@@ -5,13 +5,16 @@ Tokenizer files are looked for in the folder named by TOKENIZER_DIR.
 """
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.llm import close_vectors, contamination, language_id, latent_words, secret_scan
-from cinelake.llm import sentence_pieces, shingle_join, token_counts, toxic_spans
+from cinelake.llm import sentence_pieces, shingle_join, token_alignment, token_counts, toxic_spans, whitening
 from cinelake.llm import repeated_lines as line_dedup
+from cinelake.llm import token_files as files
+from cinelake.sources.scratch import checkpoint_root
 from cinelake.sources.tables import read_table
 
 
@@ -77,3 +80,26 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
 def vector_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings with the same label that point almost the same way."""
     return close_vectors.vector_groups(read_table(spark, folder, "embeddings"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its 16 leading principal components, in 64ths, with unit variance."""
+    return whitening.whitening_report(read_table(spark, folder, "embeddings"))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document in token files written from the corpus."""
+    written = f"{checkpoint_root(spark)}/token-files-{uuid.uuid4().hex}"
+    files.write_token_files(read_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), written)
+    return files.read_token_files(spark, written).select(
+        "doc_id",
+        "start",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+    )
+
+
+def tokenizer_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer line up in every document."""
+    documents = read_table(spark, folder, "documents")
+    return token_alignment.alignment_report(documents, _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
