@@ -14,6 +14,7 @@ import json
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,6 @@ from cinelake.sources.scratch import materialize
 # Pairs of ids with more than one in COMMON of all links have their counts sent to every
 # task; there are fewer than COMMON of them.
 COMMON = 1 << 18
-# Tokens of `a` that a task compares at once, whole texts at least.
-PART_TOKENS = 1 << 19
 
 
 class Spelling:
@@ -119,19 +118,51 @@ def _same_bytes(spelled: np.ndarray, size: np.ndarray, data: np.ndarray, at: np.
     return same & (missed[ends] == missed[ends - np.where(same, size, 0)])
 
 
-def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
-    offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.array(values.astype(np.int32)))
-
-
 def _row_sums(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
     total = np.concatenate([[0], np.cumsum(values)])
     ends = np.cumsum(counts)
     return total[ends] - total[ends - counts]
 
 
-def _align(texts: pa.Array, definition: str, model: bytes) -> list[pa.Array]:
-    """(a, b, a_sizes, b_sizes) of a run of texts."""
+class Alignment(NamedTuple):
+    """The tokens of a run of texts, laid one behind the other, and their groups."""
+
+    a: np.ndarray  # ids
+    b: np.ndarray
+    a_sizes: np.ndarray  # tokens of every group
+    b_sizes: np.ndarray
+    a_counts: np.ndarray  # tokens of every text
+    b_counts: np.ndarray
+    groups: np.ndarray  # groups of every text
+    links: np.ndarray  # the ids of overlapping tokens: that of `a` in the upper half, that of `b` in the lower
+    link_counts: np.ndarray
+
+    def digests(self) -> list[str]:
+        """SHA-256 of each text's groups, written as `a1,a2|b1;a3|b2,b3`; empty without tokens."""
+        n, m = len(self.a), len(self.b)
+        a_last, b_last = np.cumsum(self.a_sizes) - 1, np.cumsum(self.b_sizes) - 1
+        ids = np.empty(n + m, np.int64)
+        ids[np.arange(n) + np.repeat(b_last + 1 - self.b_sizes, self.a_sizes)] = self.a
+        ids[np.arange(m) + np.repeat(a_last + 1, self.b_sizes)] = self.b
+        digits, first, size = _decimals(1 << int(ids.max(initial=1)).bit_length())
+        text = take_runs(digits, first[ids], size[ids])
+        ends = np.cumsum(size[ids])
+        text[ends[a_last + b_last + 1 - self.b_sizes] - 1] = ord("|")
+        text[ends[a_last + b_last + 1] - 1] = ord(";")
+        raw = text.tobytes()
+        cuts = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(self.a_counts + self.b_counts)])].tolist()
+        return [sha256(raw[x : y - 1]).hexdigest() if y > x else "" for x, y in zip(cuts, cuts[1:])]
+
+
+@lru_cache(maxsize=4)
+def _decimals(top: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every number below `top` as decimal digits and a comma: (bytes, first, size)."""
+    size = np.array([len(str(i)) + 1 for i in range(top)], np.int64)
+    return np.frombuffer(",".join(map(str, range(top))).encode() + b",", np.uint8), np.cumsum(size) - size, size
+
+
+def align_texts(texts: pa.Array, definition: str, model: bytes) -> Alignment:
+    """Align the tokens of all texts of an array; see align_tokens."""
     encoders, spellings = _tools(definition, model)
     filled = pc.fill_null(pc.not_equal(texts, ""), False)
     spaced = pc.if_else(filled, pc.binary_join_element_wise(" ", texts.cast(pa.string()), ""), "")
@@ -142,16 +173,37 @@ def _align(texts: pa.Array, definition: str, model: bytes) -> list[pa.Array]:
         ids, counts = encoder(spaced)
         sound &= _same_bytes(spelling.spell(ids), _row_sums(spelling.size[ids], counts), data, at)
         sides.append((ids, counts))
-    # The texts that both tokenizers spell out are laid one behind the other.
-    sides = [(ids[np.repeat(sound, counts)], np.where(sound, counts, 0)) for ids, counts in sides]
-    (a, a_counts), (b, b_counts) = sides
-    a_end, b_end = (np.cumsum(s.size[ids]) for s, (ids, _) in zip(spellings, sides))
+    # Only texts that both tokenizers spell out keep their tokens.
+    (a, a_counts), (b, b_counts) = [(ids[np.repeat(sound, n)], np.where(sound, n, 0)) for ids, n in sides]
+    a_end, b_end = (np.cumsum(s.size[ids]) for s, ids in zip(spellings, (a, b)))
     last = terminals(a_end, b_end)
     groups = np.flatnonzero(last[len(a) :] == len(a) + np.arange(len(b)))
-    b_sizes = np.diff(groups, prepend=-1)
     a_sizes = np.bincount(np.searchsorted(groups, last[: len(a)] - len(a)), minlength=len(groups))
-    per_row = np.diff(np.searchsorted(groups, np.concatenate([[0], np.cumsum(b_counts)])))
-    return [_lists(a, a_counts), _lists(b, b_counts), _lists(a_sizes, per_row), _lists(b_sizes, per_row)]
+    of_a, of_b = overlaps(a_end, b_end)
+    rows = lambda places, counts: np.diff(np.searchsorted(places, np.concatenate([[0], np.cumsum(counts)])))
+    links = a[of_a].astype(np.int64) << 32 | b[of_b]
+    return Alignment(
+        a, b, a_sizes, np.diff(groups, prepend=-1), a_counts, b_counts, rows(groups, b_counts), links, rows(of_a, a_counts)
+    )
+
+
+def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), pa.array(values))
+
+
+def _aligned(docs: DataFrame, tokenizer_file: str, model_file: str, columns: dict[str, str], take) -> DataFrame:
+    """doc_id and `columns` (name: type), which `take` gives for the alignment of a run of texts."""
+    with open(tokenizer_file, encoding="utf-8") as f, open(model_file, "rb") as g:
+        definition, model = f.read(), g.read()
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, run in text_runs(batch["text"]):
+                found = take(align_texts(run, definition, model))
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(low, len(run)), *found], ["doc_id", *columns])
+
+    types = {"doc_id": dict(docs.dtypes)["doc_id"]} | columns
+    return docs.select("doc_id", "text").mapInArrow(align, ", ".join(f"{n} {t}" for n, t in types.items()))
 
 
 def align_tokens(docs: DataFrame, tokenizer_file: str, model_file: str) -> DataFrame:
@@ -164,87 +216,28 @@ def align_tokens(docs: DataFrame, tokenizer_file: str, model_file: str) -> DataF
     whose tokens don't spell it out byte by byte, has no tokens.  Every row gives one row,
     repeated ones too; other columns are not read.  Both files are read on the driver.
     """
-    with open(tokenizer_file, encoding="utf-8") as f, open(model_file, "rb") as g:
-        definition, model = f.read(), g.read()
-    names = ["a", "b", "a_sizes", "b_sizes"]
-
-    @F.arrow_udf("struct<a: array<int>, b: array<int>, a_sizes: array<int>, b_sizes: array<int>>")
-    def aligned(texts: pa.Array) -> pa.Array:
-        runs = [pa.StructArray.from_arrays(_align(run, definition, model), names) for _, run in text_runs(texts)]
-        return pa.concat_arrays(runs or [pa.StructArray.from_arrays([_lists(np.zeros(0), np.zeros(0))] * 4, names)])
 
-    return docs.select("doc_id", aligned("text").alias("t")).select("doc_id", "t.*")
+    def take(x: Alignment) -> list[pa.Array]:
+        pairs = (x.a, x.a_counts), (x.b, x.b_counts), (x.a_sizes, x.groups), (x.b_sizes, x.groups)
+        return [_lists(values.astype(np.int32), counts) for values, counts in pairs]
 
+    return _aligned(docs, tokenizer_file, model_file, dict.fromkeys(["a", "b", "a_sizes", "b_sizes"], "array<int>"), take)
 
-class _Aligned:
-    """Some rows of align_tokens as flat arrays, with the overlaps of their tokens."""
-
-    def __init__(self, batch: pa.RecordBatch, sizes: tuple[np.ndarray, np.ndarray]):
-        (self.a, self.a_counts), (self.b, self.b_counts), (self.a_sizes, self.groups), (self.b_sizes, _) = (
-            (c.flatten().to_numpy(), pc.list_value_length(c).to_numpy(zero_copy_only=False).astype(np.int64))
-            for c in (batch[name] for name in ("a", "b", "a_sizes", "b_sizes"))
-        )
-        of_a, of_b = overlaps(*(np.cumsum(s[ids]) for s, ids in zip(sizes, (self.a, self.b))))
-        self.links = self.a[of_a].astype(np.int64) << 32 | self.b[of_b]
-        self.link_counts = np.diff(np.searchsorted(of_a, np.concatenate([[0], np.cumsum(self.a_counts)])))
-
-    def digests(self) -> list[str]:
-        """SHA-256 of each row's groups, written as `a1,a2|b1;a3|b2,b3`; empty without tokens."""
-        n, m = len(self.a), len(self.b)
-        a_last, b_last = np.cumsum(self.a_sizes) - 1, np.cumsum(self.b_sizes) - 1
-        place = np.empty(n + m, np.int64)
-        place[np.arange(n) + np.repeat(b_last + 1 - self.b_sizes, self.a_sizes)] = self.a
-        place[np.arange(m) + np.repeat(a_last + 1, self.b_sizes)] = self.b
-        digits, first, size = _decimals()
-        text = take_runs(digits, first[place], size[place])
-        ends = np.cumsum(size[place])
-        text[ends[a_last + b_last + 1 - self.b_sizes] - 1] = ord("|")
-        text[ends[a_last + b_last + 1] - 1] = ord(";")
-        raw = text.tobytes()
-        cuts = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(self.a_counts + self.b_counts)])].tolist()
-        return [sha256(raw[x : y - 1]).hexdigest() if y > x else "" for x, y in zip(cuts, cuts[1:])]
 
+def link_counts(links: DataFrame) -> DataFrame:
+    """(link, n, best) of every distinct value of `links` (link).
 
-@lru_cache(maxsize=1)
-def _decimals(top: int = 1 << 18) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every number below `top` as decimal digits and one more byte: (bytes, first, size)."""
-    size = np.array([len(str(i)) + 1 for i in range(top)], np.int64)
-    return np.frombuffer(",".join(map(str, range(top))).encode() + b",", np.uint8), np.cumsum(size) - size, size
-
-
-def _parts(batches: Iterator[pa.RecordBatch], sizes: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[pa.RecordBatch, _Aligned]]:
-    for batch in batches:
-        ends = np.cumsum(pc.list_value_length(batch["a"]).to_numpy(zero_copy_only=False).astype(np.int64))
-        low = 0
-        while low < batch.num_rows:
-            before = ends[low - 1] if low else 0
-            high = max(low + 1, int(np.searchsorted(ends, before + PART_TOKENS)))
-            part = batch.slice(low, high - low)
-            yield part, _Aligned(part, sizes)
-            low = high
-
-
-def link_counts(aligned: DataFrame, sizes: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """(link, n, best) of every pair of ids that overlap somewhere in `aligned`.
-
-    `link` holds the id of `a` in its upper half and that of `b` in its lower one, `n` is
-    how often such tokens overlap, and `best` whether no other id of `a` overlaps that id
-    of `b` more often.
+    `n` is how often it occurs, and `best` whether no other id of `a` overlaps its id of
+    `b` more often.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, part in _parts(batches, sizes):
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(part.links, return_counts=True)], ["link", "n"])
-
-    counted = aligned.select("a", "b", "a_sizes", "b_sizes").mapInArrow(count, "link long, n long")
-    total = counted.groupBy("link").agg(F.sum("n").alias("n"))
+    total = links.groupBy("link").agg(F.count(F.lit(1)).alias("n"))
     # One id of `b` has no more rows here than the other vocabulary has ids.
     same_b = Window.partitionBy(F.col("link").bitwiseAND(0xFFFFFFFF))
     return total.withColumn("best", F.col("n") == F.max("n").over(same_b))
 
 
 def alignment_report(docs: DataFrame, tokenizer_file: str, model_file: str) -> DataFrame:
-    """How well two tokenizers agree on every row of `docs`, see align_tokens.
+    """How well two tokenizers agree on every row of `docs`, with the tokens of align_tokens.
 
     Returns doc_id, the tokens n_a and n_b, their groups n_groups, the overlaps n_links,
     n_best of them with an id of `a` that overlaps the id of `b` most often in all of
@@ -252,37 +245,25 @@ def alignment_report(docs: DataFrame, tokenizer_file: str, model_file: str) -> D
     groups_sha256 is the SHA-256 of the groups in the form `a1,a2|b1;a3|b2,b3`.  A row
     without tokens has zeros and an empty string.
     """
-    with open(tokenizer_file, encoding="utf-8") as f, open(model_file, "rb") as g:
-        sizes = byte_level_spelling(f.read()).size, piece_spelling(g.read()).size
-    aligned = align_tokens(docs, tokenizer_file, model_file)
+    numbers = ["n_a", "n_b", "n_groups", "n_links"]
+
+    def take(x: Alignment) -> list[pa.Array]:
+        counts = [pa.array(c, pa.int64()) for c in (x.a_counts, x.b_counts, x.groups, x.link_counts)]
+        return [*counts, pa.array(x.digests(), pa.string()), _lists(x.links, x.link_counts)]
+
+    columns = dict.fromkeys(numbers, "long") | {"groups_sha256": "string", "links": "array<long>"}
+    aligned = _aligned(docs, tokenizer_file, model_file, columns, take)
     aligned = materialize(aligned.withColumn("row", F.monotonically_increasing_id()), "aligned")
-    pairs = materialize(link_counts(aligned, sizes), "token-links")
-    links = pairs.agg(F.sum("n")).first()[0] or 0
-    common = pairs.where(F.col("n") * COMMON > links).orderBy("link").toPandas()
-    known, counts, best = (common[c].to_numpy() for c in ("link", "n", "best"))
-
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, part in _parts(batches, sizes):
-            place = np.minimum(np.searchsorted(known, part.links), max(len(known) - 1, 0))
-            found = known[place] == part.links if len(known) else np.zeros(len(part.links), bool)
-            n_best, count_sum = (
-                _row_sums(np.where(found, x[place], 0), part.link_counts) if len(known) else 0 * part.link_counts
-                for x in (best.astype(np.int64), counts)
-            )
-            others = _row_sums(~found, part.link_counts)
-            rare = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(others)]).astype(np.int32), pa.array(part.links[~found]))
-            numbers = part.a_counts, part.b_counts, part.groups, part.link_counts, n_best, count_sum
-            columns = [rows["row"], rows["doc_id"], *(pa.array(x, pa.int64()) for x in numbers), pa.array(part.digests()), rare]
-            yield pa.RecordBatch.from_arrays(columns, [*names, "rare"])
-
-    names = ["row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
-    types = dict(aligned.dtypes) | {"groups_sha256": "string"}
-    schema = ", ".join(f"{n} {types.get(n, 'long')}" for n in names)
-    found = materialize(aligned.mapInArrow(report, f"{schema}, rare array<long>"), "token-agreement")
-    # Links too rare for the table above look up their counts; each has few rows.
-    rare = found.select("row", F.explode("rare").alias("link")).join(pairs, "link")
-    rare = rare.groupBy("row").agg(F.count_if("best").alias("more_best"), F.sum("n").alias("more_counts"))
-    added = {"n_best": "more_best", "count_sum": "more_counts"}
-    return found.join(rare, "row", "left").select(
-        *((F.col(c) + F.coalesce(added[c], F.lit(0))).alias(c) if c in added else F.col(c) for c in names[1:])
+    links = aligned.select("row", F.explode("links").alias("link"))
+    pairs = materialize(link_counts(links), "token-links")
+    enough = (pairs.agg(F.sum("n")).first()[0] or 0) / COMMON
+    # Most links are of common pairs.  Those of rare ones look up their counts by a shuffle.
+    common = F.broadcast(pairs.where(F.col("n") > enough))
+    rare = links.join(common, "link", "left_anti").join(pairs.where(F.col("n") <= enough), "link")
+    sums = F.count_if("best").alias("n_best"), F.sum("n").alias("count_sum")
+    counted = links.join(common, "link").groupBy("row").agg(*sums).unionByName(rare.groupBy("row").agg(*sums))
+    counted = counted.groupBy("row").agg(*(F.sum(c).alias(c) for c in ("n_best", "count_sum")))
+    found = aligned.select("row", "doc_id", *numbers, "groups_sha256").join(counted, "row", "left")
+    return found.select(
+        "doc_id", *numbers, *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_best", "count_sum")), "groups_sha256"
     )

@@ -9,6 +9,7 @@ the units used last stay.
 
 import json
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ _LETTER[65:91] = _LETTER[97:123] = True
 _PUNCTUATION = bytes(b for b in range(33, 127) if not _LETTER[b])
 # Units that go to a tokenizer as one text, with a special token between them.
 _JOINED = 200
+# Such texts that are encoded at once, on several threads.
+_BATCH = 64
 
 
 class UnitEncoder:
@@ -134,7 +137,9 @@ def tokenizer_units(definition: str, special_as_text: bool = False) -> UnitEncod
             return apart(units)
         tokenizer.encode_special_tokens = False
         texts = [between.join(units[i : i + _JOINED]) + between for i in range(0, len(units), _JOINED)]
-        ids = [np.array(e.ids, np.int32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        parts = (texts[i : i + _BATCH] for i in range(0, len(texts), _BATCH))
+        encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = [np.array(e.ids, np.int32) for part in parts for e in encode(part)]
         ids = np.concatenate([np.zeros(0, np.int32), *ids])
         ends = np.flatnonzero(ids == between_id)
         return ids[ids != between_id], np.diff(ends, prepend=-1) - 1
