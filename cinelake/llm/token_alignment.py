@@ -30,6 +30,8 @@ from cinelake.sources.scratch import materialize
 # Pairs of ids with more than one in COMMON of all links have their counts sent to every
 # task; there are fewer than COMMON of them.
 COMMON = 1 << 18
+# Text that a task aligns at once, whole texts at least.
+RUN_BYTES = 1 << 19
 
 
 class Spelling:
@@ -198,7 +200,7 @@ def _aligned(docs: DataFrame, tokenizer_file: str, model_file: str, columns: dic
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for low, run in text_runs(batch["text"]):
+            for low, run in text_runs(batch["text"], RUN_BYTES):
                 found = take(align_texts(run, definition, model))
                 yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(low, len(run)), *found], ["doc_id", *columns])
 

@@ -46,7 +46,7 @@ class UnitEncoder:
         encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
         spaces: bytes = b"",
         stops: bytes = b"",
-        remembered: int = 600_000,
+        remembered: int = 250_000,
     ):
         self._encode = encode
         self._spaces, self._stops = np.zeros(256, bool), np.zeros(256, bool)
