@@ -11,6 +11,7 @@ counts tell which id of one tokenizer stands for which of the other.
 """
 
 import json
+import os
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
@@ -31,7 +32,9 @@ from cinelake.sources.scratch import materialize
 # task; there are fewer than COMMON of them.
 COMMON = 1 << 18
 # Text that a task aligns at once, whole texts at least.
-RUN_BYTES = 1 << 19
+RUN_BYTES = 1 << 18
+# Units whose ids a worker process remembers, for each tokenizer.
+REMEMBERED = 100_000
 
 
 class Spelling:
@@ -106,7 +109,9 @@ def overlaps(a_end: np.ndarray, b_end: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 @lru_cache(maxsize=1)
 def _tools(definition: str, model: bytes):
-    encoders = tokenizer_units(definition, special_as_text=True), sentencepiece_units(model)
+    # Every task has a core of its own; threads would only take memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    encoders = tokenizer_units(definition, True, REMEMBERED), sentencepiece_units(model, REMEMBERED)
     return encoders, (byte_level_spelling(definition), piece_spelling(model))
 
 

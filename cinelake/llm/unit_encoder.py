@@ -109,7 +109,7 @@ def _flat(encoded: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter((i for e in encoded for i in e), np.int32, int(size.sum())), size
 
 
-def tokenizer_units(definition: str, special_as_text: bool = False) -> UnitEncoder:
+def tokenizer_units(definition: str, special_as_text: bool = False, remembered: int = 250_000) -> UnitEncoder:
     """Encodes with a tokenizers JSON definition, without the ids that it adds to a text.
 
     The strings of special tokens in a text are these tokens, or plain text if
@@ -129,7 +129,7 @@ def tokenizer_units(definition: str, special_as_text: bool = False) -> UnitEncod
         return _flat([e.ids for e in tokenizer.encode_batch_fast(units, add_special_tokens=False)])
 
     if not (plain and by_units and added and not parts["normalizer"]):
-        return UnitEncoder(apart)
+        return UnitEncoder(apart, remembered=remembered)
     between, between_id = added[0]["content"], added[0]["id"]
 
     def joined(units: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -145,10 +145,10 @@ def tokenizer_units(definition: str, special_as_text: bool = False) -> UnitEncod
         return ids[ids != between_id], np.diff(ends, prepend=-1) - 1
 
     inside = "".join(t["content"] for t in added).encode()
-    return UnitEncoder(joined, b"\t\n\x0b\x0c\r ", bytes(set(_PUNCTUATION) - set(inside)))
+    return UnitEncoder(joined, b"\t\n\x0b\x0c\r ", bytes(set(_PUNCTUATION) - set(inside)), remembered)
 
 
-def sentencepiece_units(model: bytes) -> UnitEncoder:
+def sentencepiece_units(model: bytes, remembered: int = 250_000) -> UnitEncoder:
     """Encodes texts that begin with a space, which stands for the one that the model adds."""
     processor = SentencePieceProcessor(model_proto=model)
     # The library puts no marker before an empty text, so a lone space is taken from a longer one.
@@ -158,4 +158,4 @@ def sentencepiece_units(model: bytes) -> UnitEncoder:
         found = processor.encode([u[1:] for u in units], num_threads=1) if units else []
         return _flat([lone if u == " " else e for u, e in zip(units, found)])
 
-    return UnitEncoder(encode, b" ")
+    return UnitEncoder(encode, b" ", remembered=remembered)
