@@ -17,8 +17,8 @@ def compact(wh: Warehouse, table: str) -> DataFrame:
     return wh.write(table, wh.table(table).distinct())
 
 
-# The clean view in Spark SQL over a database's production tables ({db} is the
-# database).  It states the same plan as movies.clean_movies: movies, their distinct
+# The clean view in Spark SQL over the production tables, whose names stand in braces.
+# It states the same plan as movies.clean_movies: movies, their distinct
 # regions aggregated per title first, a left join and a regroup on the view's grain.
 CLEAN_MOVIES_VIEW = """
 SELECT m.primaryTitle AS title, m.startYear AS release_year, m.runtimeMinutes AS runtime_mins,
@@ -26,9 +26,9 @@ SELECT m.primaryTitle AS title, m.startYear AS release_year, m.runtimeMinutes AS
        CASE WHEN size(collect_set(r.region)) > 0
             THEN array_join(array_sort(collect_set(r.region)), ', ') END AS available_regions
 FROM (SELECT tconst, primaryTitle, startYear, runtimeMinutes, genres
-      FROM {db}.title_basics WHERE titleType = 'movie' AND NOT isAdult) m
+      FROM {title_basics} WHERE titleType = 'movie' AND NOT isAdult) m
 LEFT JOIN (SELECT titleId, explode(collect_set(region)) AS region
-           FROM {db}.title_akas WHERE titleId IS NOT NULL AND region IS NOT NULL
+           FROM {title_akas} WHERE titleId IS NOT NULL AND region IS NOT NULL
            GROUP BY titleId) r
   ON m.tconst = r.titleId
 GROUP BY m.primaryTitle, m.startYear, m.runtimeMinutes, m.genres

@@ -1,11 +1,16 @@
 """The scheduled refresh: stage a snapshot, upsert titles, insert new alternate titles.
 
-Production and staging tables live in a Warehouse, so each write lands in a new version
-and readers switch only once it is complete.  Counts are gathered with
-DataFrame.observe during the writes themselves, so reporting costs no extra pass.
+Production and staging tables live in a Warehouse.  A refresh writes new versions of both
+production tables and then makes them current by one commit, so no reader ever sees only one
+of them refreshed.  The warehouse's journal records what a refresh has begun and written.  A
+refresh that stopped is run again, takes over what the stopped run had finished, and ends as
+if it had never stopped.  Counts are gathered with DataFrame.observe during the writes
+themselves, so reporting costs no extra pass.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +24,14 @@ from cinelake.operators.merge import (
     upsert_rows,
 )
 from cinelake.plans.ingest import SnapshotLoad
-from cinelake.schemas import AKAS, AKAS_KEY, TITLE_KEY, TITLES, TRACKED
-from cinelake.sources import tsv
-from cinelake.sources.warehouse import Warehouse
+from cinelake.schemas import AKAS_KEY, DATASETS, TITLE_KEY, TITLES, TRACKED
+from cinelake.sources.warehouse import Stored, Warehouse
 
 STAGING = {"title_basics": "stg_title_basics", "title_akas": "stg_title_akas"}
+REJECTED = {"title_basics": "rejected_title_basics", "title_akas": "rejected_title_akas"}
+REJECTS = StructType(
+    [StructField(c, LongType() if c == "line_no" else StringType()) for c in ["dataset", "path", "line_no", "line", "column"]]
+)
 
 
 @dataclass
@@ -40,29 +48,59 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+class Loaded(NamedTuple):
+    """One dataset of a snapshot as written, not yet in the staging tables."""
+
+    accepted: Stored
+    rejected: Stored
+    n_rows: int
+    n_rejected: int
+    n_files: int
+
+
+def write_load(wh: Warehouse, load: SnapshotLoad, dataset: str) -> Loaded:
+    """Write a snapshot's accepted rows and its rejected lines from one pass over its files."""
+    schema = DATASETS[dataset]
+    bad = F.col("_reject").isNotNull()
+    obs = Observation(f"load_{dataset}")
+    typed = load.typed(dataset).observe(
+        obs, F.count_if(~bad).alias("rows"), F.count_if(bad).alias("rejected")
+    )
+    origin = {"dataset": F.lit(dataset), "column": F.col("_reject")} | {c: F.col(c) for c in ("path", "line_no", "line")}
+    location = wh.new_location(STAGING[dataset])
+    typed.select(
+        *schema.names, *(F.when(bad, origin[c]).alias(c) for c in REJECTS.names), bad.alias("rejected")
+    ).write.partitionBy("rejected").parquet(location)
+    counts = obs.get
+    sides = []
+    for name, side, n, columns in (
+        (STAGING[dataset], "false", counts["rows"], schema),
+        (REJECTED[dataset], "true", counts["rejected"], REJECTS),
+    ):
+        # A side without rows has no folder.
+        empty = wh.spark.createDataFrame([], columns)
+        sides.append(Stored.of(f"{location}/rejected={side}", columns) if n else wh.store(name, empty))
+    return Loaded(*sides, int(counts["rows"]), int(counts["rejected"]), int(load.files(dataset).count()))
+
+
+def commit_loads(wh: Warehouse, loads: dict[str, Loaded]) -> None:
+    """Replace the staging and rejects tables of these datasets, all at once."""
+    wh.commit({STAGING[d]: x.accepted for d, x in loads.items()} | {REJECTED[d]: x.rejected for d, x in loads.items()})
+
+
 def stage(wh: Warehouse, load: SnapshotLoad, dataset: str) -> tuple[int, int, int]:
-    """Replace a staging table by one snapshot's accepted rows: (rows, rejected, files).
+    """Replace a dataset's staging and rejects tables by one snapshot's: (rows, rejected, files).
 
-    Staging is rewritten whole on every run, so a rerun never doubles it and no load
+    Both are rewritten whole on every run, so a rerun never doubles them and no load
     history keeps a file from being read again.
     """
-    schema = TITLES if dataset == "title_basics" else AKAS
-    obs = Observation(f"stage_{dataset}")
-    typed = load.typed(dataset).observe(
-        obs,
-        F.count(F.when(F.col("_reject").isNull(), 1)).alias("rows"),
-        F.count(F.when(F.col("_reject").isNotNull(), 1)).alias("rejected"),
-    )
-    wh.write(STAGING[dataset], tsv.accepted(typed, schema))
-    m = obs.get
-    files = load.files(dataset).count()
-    return int(m.get("rows", 0)), int(m.get("rejected", 0)), int(files)
+    loaded = write_load(wh, load, dataset)
+    commit_loads(wh, {dataset: loaded})
+    return loaded.n_rows, loaded.n_rejected, loaded.n_files
 
 
-def upsert_titles(wh: Warehouse, source: DataFrame, null_safe: bool = False,
-                  table: str = "title_basics") -> MergeCounts:
-    """Write the upserted titles table; fails before writing on a repeated source id."""
-    require_unique_keys(source, TITLE_KEY)
+def _upserted(wh: Warehouse, source: DataFrame, null_safe: bool, table: str) -> tuple[Stored, MergeCounts]:
+    """Write the next version of the titles table."""
     target = wh.table(table)
     classified = classify(target, source, TITLE_KEY, TRACKED, null_safe)
     obs = Observation(f"upsert_{table}")
@@ -73,22 +111,37 @@ def upsert_titles(wh: Warehouse, source: DataFrame, null_safe: bool = False,
         F.count(F.when(F.col("_class") == "update", 1)).alias("updated"),
         F.count(F.lit(1)).alias("rows_after"),
     )
-    wh.write(table, upsert_rows(observed, target.columns, TRACKED))
-    m = obs.get
-    return MergeCounts(int(m["rows_before"]), int(m["inserted"]), int(m["updated"]), int(m["rows_after"]))
+    stored = wh.store(table, upsert_rows(observed, target.columns, TRACKED))
+    return stored, MergeCounts(**{k: int(v) for k, v in obs.get.items()})
 
 
-def insert_new_akas(wh: Warehouse, source: DataFrame, table: str = "title_akas") -> MergeCounts:
-    """Write the akas table with the source's new-key rows appended."""
+def _with_new_akas(wh: Warehouse, source: DataFrame, table: str) -> tuple[Stored, MergeCounts]:
+    """Write the next version of the akas table."""
     target = wh.table(table)
     added = new_rows(target, source, AKAS_KEY).select(*target.columns)
     obs_new, obs_old = Observation(f"akas_new_{table}"), Observation(f"akas_old_{table}")
     merged = target.observe(obs_old, F.count(F.lit(1)).alias("n")).unionByName(
         added.observe(obs_new, F.count(F.lit(1)).alias("n"))
     )
-    wh.write(table, merged)
+    stored = wh.store(table, merged)
     before, inserted = int(obs_old.get["n"]), int(obs_new.get["n"])
-    return MergeCounts(before, inserted, 0, before + inserted)
+    return stored, MergeCounts(before, inserted, 0, before + inserted)
+
+
+def upsert_titles(wh: Warehouse, source: DataFrame, null_safe: bool = False,
+                  table: str = "title_basics") -> MergeCounts:
+    """Write the upserted titles table; fails before writing on a repeated source id."""
+    require_unique_keys(source, TITLE_KEY)
+    stored, counts = _upserted(wh, source, null_safe, table)
+    wh.commit({table: stored})
+    return counts
+
+
+def insert_new_akas(wh: Warehouse, source: DataFrame, table: str = "title_akas") -> MergeCounts:
+    """Write the akas table with the source's new-key rows appended."""
+    stored, counts = _with_new_akas(wh, source, table)
+    wh.commit({table: stored})
+    return counts
 
 
 REFRESH_SCHEMA = StructType(
@@ -97,34 +150,119 @@ REFRESH_SCHEMA = StructType(
 )
 
 
+def _production(wh: Warehouse) -> dict[str, str]:
+    """The folders of both production tables."""
+    tables = wh.state()["tables"]
+    return {d: tables[d][0] for d in DATASETS}
+
+
+def _note(wh: Warehouse, snapshot: str, **notes) -> None:
+    entry = {"begun": snapshot, "production": _production(wh), **notes}
+    wh.journal.append(entry, wh.journal.last())
+
+
+def unfinished_refresh(wh: Warehouse) -> tuple[str | None, dict[str, tuple[Stored, MergeCounts]]]:
+    """The snapshot whose refresh was begun last and not finished, and what it has written.
+
+    Only what was written on top of today's production tables counts.
+    """
+    snapshot, written = None, {}
+    now = None
+    for number in range(wh.journal.last(), 0, -1):
+        entry = wh.journal[number]
+        if "refresh" in entry or "restores" in entry:
+            break
+        if "begun" in entry and snapshot in (None, entry["begun"]):
+            snapshot = entry["begun"]
+            now = now or _production(wh)
+            if "table" in entry and entry["production"] == now:
+                written.setdefault(entry["table"], (Stored(*entry["stored"]), MergeCounts(**entry["counts"])))
+    return snapshot, written
+
+
 def weekly_refresh(spark: SparkSession, wh: Warehouse, load: SnapshotLoad) -> DataFrame:
-    """Reload staging from one snapshot, upsert titles, then insert new akas; report counts.
+    """Reload staging from one snapshot, upsert titles, insert new akas; report counts.
 
-    A repeated non-null title id in the snapshot fails the run before anything is
-    written.  A dataset with no selected files stages nothing and leaves production as
-    it is.  A missing landing folder is an error.
+    Each landed file is read once.  A repeated non-null title id in the snapshot fails the
+    run before any table changes.  A dataset with no selected files stages nothing and
+    leaves production as it is.  A missing landing folder is an error.  If an earlier run
+    for the snapshot stopped, this one finishes it.
     """
     if not path_exists(spark, load.root):
         raise FileNotFoundError(load.root)
-    require_unique_keys(load.titles(), TITLE_KEY)
-    rows = []
-    staged_t, rejected_t, files_t = stage(wh, load, "title_basics")
-    staged_a, rejected_a, files_a = stage(wh, load, "title_akas")
-    if files_t:
-        t = upsert_titles(wh, wh.table(STAGING["title_basics"]))
-    else:
-        n = wh.table("title_basics").count()
-        t = MergeCounts(n, 0, 0, n)
-    rows.append(("title_basics", staged_t, rejected_t, t.inserted, t.updated, t.rows_before, t.rows_after))
-    if files_a:
-        a = insert_new_akas(wh, wh.table(STAGING["title_akas"]))
-    else:
-        n = wh.table("title_akas").count()
-        a = MergeCounts(n, 0, 0, n)
-    rows.append(("title_akas", staged_a, rejected_a, a.inserted, 0, a.rows_before, a.rows_after))
+    loads = {d: write_load(wh, load, d) for d in DATASETS}
+    require_unique_keys(wh.read(loads["title_basics"].accepted), TITLE_KEY)
+    commit_loads(wh, loads)
+    stopped, written = unfinished_refresh(wh)
+    if stopped != load.snapshot:
+        written = {}
+        _note(wh, load.snapshot)
+    steps = {
+        "title_basics": lambda source: _upserted(wh, source, False, "title_basics"),
+        "title_akas": lambda source: _with_new_akas(wh, source, "title_akas"),
+    }
+    changed = {}
+    for dataset, step in steps.items():
+        if loads[dataset].n_files and dataset not in written:
+            stored, counts = written[dataset] = step(wh.table(STAGING[dataset]))
+            _note(wh, load.snapshot, table=dataset, stored=stored, counts=asdict(counts))
+        if dataset in written:
+            changed[dataset] = written[dataset][0]
+        else:
+            n = wh.table(dataset).count()
+            written[dataset] = None, MergeCounts(n, 0, 0, n)
+    counts = {d: asdict(written[d][1]) for d in DATASETS}
+    wh.commit(changed, refresh=load.snapshot, counts=counts)
+    rows = [
+        (d, x.n_rows, x.n_rejected, *(counts[d][c] for c in ("inserted", "updated", "rows_before", "rows_after")))
+        for d, x in loads.items()
+    ]
     return spark.createDataFrame(rows, REFRESH_SCHEMA)
 
 
+def finish_refresh(spark: SparkSession, wh: Warehouse, load_for: Callable[[str], SnapshotLoad]) -> str | None:
+    """Finish the refresh that stopped last, if any, and return its snapshot; else change nothing."""
+    snapshot, _ = unfinished_refresh(wh)
+    if snapshot:
+        weekly_refresh(spark, wh, load_for(snapshot))
+    return snapshot
+
+
+def applied_refreshes(wh: Warehouse) -> Iterator[tuple[int, dict]]:
+    """(number, commit) of the refreshes that production holds, newest first.
+
+    Refreshes that a rollback undid are left out.
+    """
+    number = wh.last_commit()
+    while number:
+        entry = wh.journal[number]
+        if "refresh" in entry:
+            yield number, entry
+        number = entry.get("restores", number - 1)
+        while number and "tables" not in wh.journal[number]:
+            number -= 1
+
+
+def roll_back(wh: Warehouse, snapshot: str) -> None:
+    """Restore both production tables to what they were before a snapshot's refresh.
+
+    Later refreshes are undone too.  Nothing is computed again: one commit names the kept
+    versions.  It is an error, and nothing changes, if production doesn't hold that refresh
+    or a version that is needed is gone.
+    """
+    number = next((n for n, commit in applied_refreshes(wh) if commit["refresh"] == snapshot), None)
+    if number is None:
+        raise LookupError(f"production holds no refresh from snapshot {snapshot}")
+    before = number - 1
+    while "tables" not in wh.journal[before]:
+        before -= 1
+    kept = {d: Stored(*wh.state(before)["tables"][d]) for d in DATASETS}
+    gone = [stored.path for stored in kept.values() if not path_exists(wh.spark, stored.path)]
+    if gone:
+        raise LookupError(f"these versions are gone: {', '.join(gone)}")
+    wh.commit(kept, restores=before)
+
+
 def replay_history(wh: Warehouse, loads: list[SnapshotLoad], table: str = "title_basics") -> DataFrame:
     """Fold every snapshot's titles into the table in ascending snapshot order.
 
@@ -177,9 +315,12 @@ HISTORY_SCHEMA = StructType(
 
 def title_versions(spark: SparkSession, wh: Warehouse, loads: list[SnapshotLoad],
                    table: str = "title_history") -> DataFrame:
-    """Build the version history by merging each ready snapshot in ascending order."""
+    """Merge each snapshot that is newer than the history into it, in ascending order."""
     if not wh.exists(table):
         wh.create(table, HISTORY_SCHEMA)
+    latest = F.greatest(F.max("valid_from"), F.max("valid_to"))
+    merged = wh.table(table).agg(latest).first()[0] or ""
     for load in sorted(loads, key=lambda x: x.snapshot):
-        wh.write(table, merge_history(wh.table(table), load.titles(), load.snapshot))
+        if load.snapshot > merged:
+            wh.write(table, merge_history(wh.table(table), load.titles(), load.snapshot))
     return wh.table(table)

@@ -31,7 +31,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TRUE = ["1", "true", "t", "yes", "y"]
 _FALSE = ["0", "false", "f", "no", "n"]
-_INTEGER = "^[+-]?[0-9]+$"
+_INTEGER = r"\A[+-]?[0-9]+\z"
 
 
 def _number_lines(batches):

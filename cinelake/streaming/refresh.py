@@ -2,9 +2,9 @@
 
 Markers are small text files `<root>/<snapshot>/_ready/<name>.txt` holding their
 snapshot id; they are written after the snapshot's data files.  The marker stream's file
-source remembers which markers it has read in the checkpoint; each applied snapshot also
-leaves a record of its counts, so a snapshot with several markers, or a batch replayed
-after a failure, is refreshed once.
+source remembers which markers it has read in the checkpoint.  That a snapshot is applied is
+part of the commit that makes its tables current, so a snapshot with several markers, or a
+batch replayed after a stop at any point, is refreshed once.
 """
 
 from collections.abc import Callable
@@ -30,30 +30,19 @@ def marker_stream(spark: SparkSession, root: str) -> DataFrame:
     return lines.select(F.trim("value").alias("snapshot_id")).where(F.col("snapshot_id") != "")
 
 
-def applied(spark: SparkSession, out_path: str) -> DataFrame:
-    """One row per snapshot applied so far, with its refresh counts."""
-    if not refresh.path_exists(spark, out_path):
-        return spark.createDataFrame([], APPLIED_SCHEMA)
-    return spark.read.schema(APPLIED_SCHEMA).parquet(f"{out_path.rstrip('/')}/applied=*")
-
-
-def _applied_ids(spark: SparkSession, out_path: str) -> set[str]:
-    return {r.snapshot_id for r in applied(spark, out_path).select("snapshot_id").collect()}
-
-
-def apply_snapshot(spark: SparkSession, wh: Warehouse, load: SnapshotLoad, out_path: str) -> None:
-    """Run the weekly refresh for one snapshot and record its counts."""
-    counts = {r.dataset: r for r in refresh.weekly_refresh(spark, wh, load).collect()}
-    t, a = counts["title_basics"], counts["title_akas"]
-    row = [(load.snapshot, t.inserted, t.updated, a.inserted, t.rows_after, a.rows_after)]
-    spark.createDataFrame(row, APPLIED_SCHEMA).write.mode("overwrite").parquet(
-        f"{out_path.rstrip('/')}/applied={load.snapshot}"
-    )
+def applied(wh: Warehouse) -> DataFrame:
+    """One row per snapshot that production holds, with its refresh counts."""
+    rows = []
+    for _, commit in refresh.applied_refreshes(wh):
+        t, a = commit["counts"]["title_basics"], commit["counts"]["title_akas"]
+        rows.append(
+            (commit["refresh"], t["inserted"], t["updated"], a["inserted"], t["rows_after"], a["rows_after"])
+        )
+    return wh.spark.createDataFrame(rows, APPLIED_SCHEMA)
 
 
 def refresh_on_arrival(spark: SparkSession, markers: DataFrame, wh: Warehouse,
-                       load_for: Callable[[str], SnapshotLoad], out_path: str,
-                       checkpoint: str) -> StreamingQuery:
+                       load_for: Callable[[str], SnapshotLoad], checkpoint: str) -> StreamingQuery:
     """Refresh each newly marked snapshot once, in ascending id order within a batch.
 
     `markers` is a stream of snapshot ids (marker_stream); `load_for` maps an id to its
@@ -63,10 +52,9 @@ def refresh_on_arrival(spark: SparkSession, markers: DataFrame, wh: Warehouse,
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         ids = sorted(r.snapshot_id for r in batch.select("snapshot_id").distinct().collect())
-        done = _applied_ids(spark, out_path)
+        done = {commit["refresh"] for _, commit in refresh.applied_refreshes(wh)}
         for sid in ids:
             if sid not in done:
-                apply_snapshot(spark, wh, load_for(sid), out_path)
-                done.add(sid)
+                refresh.weekly_refresh(spark, wh, load_for(sid))
 
     return run_available(markers.writeStream.foreachBatch(apply_batch), checkpoint)
