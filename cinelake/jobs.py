@@ -191,6 +191,10 @@ def cache_hit_rate(spark: SparkSession, folder: str) -> DataFrame:
     return request_log.cache_hit_rate(_requests(spark, folder))
 
 
+def cache_hit_rate_by_panel(spark: SparkSession, folder: str) -> DataFrame:
+    return request_log.cache_hit_rate_by_panel(_requests(spark, folder))
+
+
 def request_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return request_log.request_kpis(clean_movies(spark, folder), _requests(spark, folder))
 

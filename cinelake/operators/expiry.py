@@ -31,7 +31,8 @@ _US = 1_000_000
 def successors(events: DataFrame, ttl_seconds: int, cell_seconds: int) -> DataFrame:
     """(id, nxt): the first event of the same key at least ttl later, in (t, id) order.
 
-    `events` has columns k (the key), t (microseconds) and id (unique).
+    `events` has columns k (the key), t (microseconds) and id (unique, of any type that can
+    be ordered).
     """
     if ttl_seconds % cell_seconds:
         raise ValueError("cell_seconds must divide ttl_seconds")
@@ -40,8 +41,9 @@ def successors(events: DataFrame, ttl_seconds: int, cell_seconds: int) -> DataFr
     e = events.select("k", "t", "id", F.floor(F.col("t") / F.lit(width)).alias("cell"))
     e = e.withColumn("off", F.col("t") - F.col("cell") * F.lit(width))
     found = F.struct(F.col("t"), F.col("id"))
-    none = F.lit(None).cast("struct<t:bigint,id:bigint>")
-    reqs = e.select("k", "cell", "off", F.lit(0).alias("kind"), found.alias("cand"), F.lit(None).cast("long").alias("src"))
+    id_type = dict(events.dtypes)["id"]
+    none = F.lit(None).cast(f"struct<t:bigint,id:{id_type}>")
+    reqs = e.select("k", "cell", "off", F.lit(0).alias("kind"), found.alias("cand"), F.lit(None).cast(id_type).alias("src"))
     probes = e.select("k", (F.col("cell") + steps).alias("cell"), "off", F.lit(1).alias("kind"), none.alias("cand"),
                       F.col("id").alias("src"))
     w_in = Window.partitionBy("k", "cell").orderBy(F.desc("off"), F.asc("kind")).rowsBetween(

@@ -24,6 +24,7 @@ from cinelake.operators.merge import (
     upsert_rows,
 )
 from cinelake.plans.ingest import SnapshotLoad
+from cinelake.plans.maintenance import publish_clean_movies
 from cinelake.schemas import AKAS_KEY, DATASETS, TITLE_KEY, TITLES, TRACKED
 from cinelake.sources.warehouse import Stored, Warehouse
 
@@ -220,6 +221,20 @@ def weekly_refresh(spark: SparkSession, wh: Warehouse, load: SnapshotLoad) -> Da
     return spark.createDataFrame(rows, REFRESH_SCHEMA)
 
 
+def set_up(spark: SparkSession, wh: Warehouse, load: SnapshotLoad) -> DataFrame:
+    """Set a warehouse up from nothing and fill it from one snapshot; return the clean view.
+
+    Staging and production tables are created empty, replacing tables of these names
+    whatever their columns, the clean view is published over them, and the refresh runs.
+    """
+    for dataset, schema in DATASETS.items():
+        for table in (STAGING[dataset], dataset):
+            wh.create(table, schema, replace=True)
+    publish_clean_movies(wh)
+    weekly_refresh(spark, wh, load)
+    return wh.table("clean_movies")
+
+
 def finish_refresh(spark: SparkSession, wh: Warehouse, load_for: Callable[[str], SnapshotLoad]) -> str | None:
     """Finish the refresh that stopped last, if any, and return its snapshot; else change nothing."""
     snapshot, _ = unfinished_refresh(wh)

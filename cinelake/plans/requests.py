@@ -160,7 +160,8 @@ def _range_figures(cells: DataFrame, filters: DataFrame, keys: list[str]) -> Dat
         *keys, F.col("release_year").alias("y"), F.lit(0).alias("kind"), "n", "rt_sum", "rt_n",
         F.col("release_year").alias("year_seen"),
     )
-    bounds = filters.select(*keys, "lo", "hi")
+    # A range that ends before it begins holds no year.
+    bounds = filters.where("lo <= hi").select(*keys, "lo", "hi")
     points = (
         bounds.select(*keys, (F.col("lo") - 1).cast("long").alias("y"))
         .unionByName(bounds.select(*keys, F.col("hi").cast("long").alias("y")))
@@ -434,36 +435,66 @@ SELECT request_id, matches, least(matches, 100) AS shown FROM counted
 """
 
 
-def cache_hit_rate(requests: DataFrame, ttl_seconds: int = 600) -> DataFrame:
-    """Daily hit rates of the dashboard's result caches, replayed over the request log.
+def replayed_caches(requests: DataFrame, ttl_seconds: int = 600) -> DataFrame:
+    """request_id and panel_hit, table_hit of every request, from a replay of the result caches.
 
-    Two shared caches with entries living `ttl_seconds`: chart panels keyed by (years,
+    Two shared caches have entries living `ttl_seconds`: chart panels keyed by (years,
     genres list as given), and the title table keyed by that plus the search term (NULL
-    and empty both meaning no search).  Per UTC day: requests, panel_hits, table_hits
-    and panel_hit_ratio.
+    and empty both meaning no search).
     """
     from cinelake.operators.expiry import cache_misses
 
-    reqs = unique_requests(requests).select(
-        "request_id", "requested_at", "min_year", "max_year", "genres",
-        F.coalesce("search_term", F.lit("")).alias("term"),
-    )
-    # Both caches are replayed in one pass: a request appears once per cache, with ids
-    # 2 * request_id (panels) and 2 * request_id + 1 (title table).
-    t = F.unix_micros("requested_at")
-    no_term = F.lit(None).cast("string")
-    panel = reqs.select(F.struct(F.lit(0).alias("cache"), "min_year", "max_year", "genres", no_term.alias("term")).alias("k"),
-                        t.alias("t"), (F.col("request_id") * 2).alias("id"))
-    table = reqs.select(F.struct(F.lit(1).alias("cache"), "min_year", "max_year", "genres", "term").alias("k"),
-                        t.alias("t"), (F.col("request_id") * 2 + 1).alias("id"))
-    misses = cache_misses(panel.unionByName(table), ttl_seconds)
-    flags = misses.groupBy(F.floor(F.col("id") / 2).alias("request_id")).agg(
-        F.max(F.when(F.col("id") % 2 == 0, F.col("miss"))).alias("panel_miss"),
-        F.max(F.when(F.col("id") % 2 == 1, F.col("miss"))).alias("table_miss"),
-    ).join(reqs.select("request_id", utc_day("requested_at").alias("day")), "request_id")
+    # Both caches are replayed in one pass: a request appears once per cache.
+    term = F.coalesce("search_term", F.lit(""))
+    cached = requests.select(
+        "request_id",
+        F.unix_micros("requested_at").alias("t"),
+        F.explode(F.array(
+            F.struct(F.lit(0).alias("cache"), "min_year", "max_year", "genres", F.lit(None).cast("string").alias("term")),
+            F.struct(F.lit(1).alias("cache"), "min_year", "max_year", "genres", term.alias("term")),
+        )).alias("k"),
+    ).select("k", "t", F.struct("request_id", "k.cache").alias("id"))
+    hit = lambda cache: F.bool_or((F.col("id.cache") == cache) & ~F.col("miss"))
+    misses = cache_misses(cached, ttl_seconds).select("id.request_id", "id", "miss")
+    return misses.groupBy("request_id").agg(hit(0).alias("panel_hit"), hit(1).alias("table_hit"))
+
+
+def cache_hit_rate(requests: DataFrame, ttl_seconds: int = 600) -> DataFrame:
+    """Daily hit rates of the dashboard's result caches, see replayed_caches.
+
+    Per UTC day: requests, panel_hits, table_hits and panel_hit_ratio.
+    """
+    reqs = unique_requests(requests)
+    flags = replayed_caches(reqs, ttl_seconds).join(reqs.select("request_id", utc_day("requested_at").alias("day")), "request_id")
     return flags.groupBy("day").agg(
         F.count(F.lit(1)).alias("requests"),
-        F.count(F.when(~F.col("panel_miss"), 1)).alias("panel_hits"),
-        F.count(F.when(~F.col("table_miss"), 1)).alias("table_hits"),
+        F.count_if("panel_hit").alias("panel_hits"),
+        F.count_if("table_hit").alias("table_hits"),
     ).select("day", "requests", "panel_hits", "table_hits",
              (F.col("panel_hits") / F.col("requests")).alias("panel_hit_ratio"))
+
+
+CHART_PANELS = ["kpi", "trend", "runtime", "genres", "regions"]
+
+
+def cache_hit_rate_by_panel(requests: DataFrame, ttl_seconds: int = 600) -> DataFrame:
+    """Hit rates per panel and popularity of the filter, to decide which filters to precompute.
+
+    A filter is a year range and a genres list as given.  Its popularity is the greatest
+    power of ten that its requests reach.  Per panel and popularity: filters, requests,
+    hits and hit_ratio.
+    """
+    reqs = unique_requests(requests)
+    flags = replayed_caches(reqs, ttl_seconds).join(reqs.select("request_id", "min_year", "max_year", "genres"), "request_id")
+    filters = flags.groupBy("min_year", "max_year", "genres").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("panel_hit").alias("panel_hits"), F.count_if("table_hit").alias("table_hits")
+    )
+    power = F.rpad(F.lit("1"), F.length(F.col("n").cast("string")), F.lit("0")).cast("long")
+    panels = F.array(
+        *(F.struct(F.lit(p).alias("panel"), F.col("panel_hits").alias("hits")) for p in CHART_PANELS),
+        F.struct(F.lit("titles").alias("panel"), F.col("table_hits").alias("hits")),
+    )
+    by_panel = filters.select(power.alias("popularity"), "n", F.explode(panels).alias("p"))
+    return by_panel.groupBy("p.panel", "popularity").agg(
+        F.count(F.lit(1)).alias("filters"), F.sum("n").alias("requests"), F.sum("p.hits").alias("hits")
+    ).withColumn("hit_ratio", F.col("hits") / F.col("requests"))

@@ -7,10 +7,12 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinelake.operators.merge import DuplicateKeyError
 from cinelake.plans import refresh
 from cinelake.plans.ingest import SnapshotLoad
+from cinelake.plans.sync import column_drift, sync_snapshot
 from cinelake.schemas import AKAS, TITLES
 from cinelake.sources.warehouse import Warehouse
 from cinelake.streaming.refresh import applied, marker_stream, refresh_on_arrival
@@ -180,3 +182,29 @@ def test_arrivals_are_refreshed_once_across_a_stop(spark, scratch, landed):
     assert calls == ["20260104", "20260111"]
     assert _rows(wh) == _rows(whole)
     assert sorted(applied(wh).collect()) == sorted(applied(whole).collect())
+
+
+def test_sync_deletes_corrects_and_spares_unreadable_lines(spark, scratch, landed):
+    wh = _warehouse(spark, scratch)
+    # tt61 stands on a rejected line only: its rows stay, once each.
+    kept = ("tt61", "movie", "Kept", "Kept", False, 1999, None, 80, None)
+    wh.write("title_basics", wh.table("title_basics").unionByName(spark.createDataFrame([kept, kept], TITLES)))
+    changes = {(r.dataset, r.id, r.ordering): r.change for r in sync_snapshot(wh, landed[0]("20260104")).collect()}
+    basics, aliases = _rows(wh)
+    assert basics[kept] == 1 and {r[0] for r in basics} == {"tt1", "tt60", "tt61", None}
+    assert {r[:2] for r in aliases} == {("tt1", 9), ("tt60", 1), (None, 1)} | {("tt1", i) for i in (1, 2, 3)}
+    assert changes["title_basics", "tt1", None] == changes["title_basics", None, None] == "changed"
+    assert changes["title_basics", "tt60", None] == "inserted" and changes["title_basics", "tt3", None] == "deleted"
+    assert ("title_basics", "tt61", None) not in changes and ("title_akas", "tt1", 1) not in changes
+    assert changes["title_akas", "tt1", 9] == "inserted" and changes["title_akas", "tt8", 1] == "deleted"
+    assert sync_snapshot(wh, landed[0]("20260104")).count() == 0
+    assert _rows(wh) == [basics, aliases]
+
+
+def test_drift_of_equal_and_of_disjoint_columns(spark):
+    old, new = titles(spark), titles(spark).select(*(F.lit("x").alias(c) if c == "genres" else F.col(c) for c in TITLES.names))
+    found = {r.column: r for r in column_drift(old, new.unionByName(new)).collect()}
+    assert [found[c].distance for c in TITLES.names] == [0.0] * 8 + [1.0]
+    assert (found["tconst"].rows_before, found["tconst"].rows_after, found["tconst"].nulls_after) == (12, 24, 4)
+    empty = column_drift(old, old.where("false")).collect()
+    assert len(empty) == 9 and all(r.distance is None and r.rows_after == 0 for r in empty)

@@ -14,7 +14,7 @@ def _many_rows():
     for i in range(600):
         # One key holds well over a third of the rows; a second key is warm.
         r = rng.random()
-        key = "hot" if r < 0.4 else ("warm" if r < 0.5 else f"k{rng.randrange(40)}")
+        key = "hot" if r < 0.4 else ("warm" if r < 0.48 else f"k{rng.randrange(40)}")
         rows.append((key, rng.randrange(3), i))
     rows += [(None, 1, 1000), (None, 1, 1000), ("hot", None, 1001)]  # NULL key parts
     rows += [("hot", 0, 5), ("hot", 0, 5), ("k1", 2, 7), ("k1", 2, 7)]  # repeated rows
