@@ -6,30 +6,33 @@ from the scores, or a BPE model whose merges are ordered by them.
 
 No piece reaches past a space into the next word, so a text's ids are those of its units:
 each unit is a word with the spaces before it, and the first one gets the marker of the
-text's start.  Units are encoded in multithreaded batches, once per worker process, and
-each is checked against the sentencepiece library.  Should the two differ, the text is
-marked.
+text's start.  Units are encoded in multithreaded batches.  A unit that is new to a worker
+process is checked there: against the sentencepiece library, and by decoding its ids.
+Should a check fail, the texts with that unit are marked.
+
+The tokenizer is built once, on the driver, and sent to the workers.
 """
 
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Regex, Tokenizer, models, normalizers
 
-from cinelake.llm.words import byte_rows, span_hashes, take_runs, text_runs
+from cinelake.llm.unit_encoder import UnitEncoder, encode_spaced, flat
+from cinelake.llm.words import take_runs, text_runs
 
 MARK = "▁"
 # Piece types and model types as numbered in SentencePiece model files.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
-# Units whose ids a worker process remembers before it starts afresh.
-REMEMBERED_UNITS = 100_000
+# Text that a worker process encodes at once, whole texts at least.
+RUN_BYTES = 1 << 19
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -58,7 +61,7 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
 
 
 class PieceModel:
-    """One model file: pieces, normaliser and an encoder of units."""
+    """One model file: its pieces, and the tokenizer rebuilt from them."""
 
     def __init__(self, model: bytes):
         self.pieces: list[str] = []
@@ -79,17 +82,15 @@ class PieceModel:
         steps = [normalizers.Precompiled(normalizer[2])] if normalizer.get(2) else []
         if normalizer.get(4, 1):
             steps += [normalizers.Replace(Regex(" +"), " "), normalizers.Strip()]
-        self.normalizer = normalizers.Sequence(steps) if steps else None
-        self.tokenizer = Tokenizer(self._unigram() if trainer.get(3, UNIGRAM) == UNIGRAM else self._bpe())
-        self.reference = SentencePieceProcessor(model_proto=model)
-        spelled = [
+        unigram = trainer.get(3, UNIGRAM) == UNIGRAM
+        tokenizer = Tokenizer(self._unigram() if unigram else self._bpe())
+        if steps:
+            tokenizer.normalizer = normalizers.Sequence(steps)
+        self.definition = tokenizer.to_str()
+        self.spelled = [
             bytes([int(p[3:5], 16)]) if k == BYTE else b"" if k == CONTROL else p.replace(MARK, " ").encode()
             for p, k in zip(self.pieces, self.kinds)
         ]
-        self.spelled = np.frombuffer(b"".join(spelled), np.uint8)
-        self.spelled_size = np.array([len(x) for x in spelled], np.int64)
-        self.spelled_first = np.cumsum(self.spelled_size) - self.spelled_size
-        self._forget()
 
     def _unigram(self) -> models.Unigram:
         vocab = list(zip(self.pieces, self.scores))
@@ -108,113 +109,80 @@ class PieceModel:
         pairs = [x[3:] for x in sorted(merges)]
         return models.BPE(ids, pairs, unk_token=unknown, fuse_unk=True, byte_fallback=BYTE in self.kinds)
 
-    def _forget(self) -> None:
-        self._known: dict[int, int] = {}
-        self._ids, self._first, self._size, self._same = np.zeros(0, np.int32), [], [], []
-
-    def _learn(self, keys: list[int], units: list[str]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch(units, add_special_tokens=False)]
-        # The library puts the marker before what it encodes, so it gets each unit without it.
-        given = [u[self.dummy_prefix :].replace(MARK, " ") for u in units]
-        expected = self.reference.encode(given) if given else []
-        flat = [self._ids]
-        at = len(self._ids)
-        for key, unit, own, theirs in zip(keys, units, encoded, expected):
-            comparable = not self.dummy_prefix or (unit.startswith(MARK) and len(unit) > 1)
-            self._known[key] = len(self._first)
-            self._first.append(at)
-            self._size.append(len(own))
-            self._same.append(not comparable or own == theirs)
-            at += len(own)
-            flat.append(np.array(own, np.int32))
-        self._ids = np.concatenate(flat)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(ids of all texts, ids per text, whether both libraries agree on the text)."""
-        if self.normalizer:
-            texts = pa.array([self.normalizer.normalize_str(t or "") for t in texts.to_pylist()], pa.large_string())
-        data, at = byte_rows(texts)
-        space = data == 32
-        opens = space.copy()
-        opens[1:] &= ~space[:-1]
-        begins = at[:-1][at[1:] > at[:-1]]
-        opens[begins] = True
-        start = np.flatnonzero(opens)
-        end = np.append(start[1:], len(data))[: len(start)]
-        leads = np.isin(start, begins)
-        hashed = span_hashes(data, start, end, fold=False) ^ leads.astype(np.uint64)
-        hashes, where, back = np.unique(hashed, return_index=True, return_inverse=True)
-        if len(self._known) > REMEMBERED_UNITS:
-            self._forget()
-        keys = hashes.tolist()
-        new = [i for i, h in enumerate(keys) if h not in self._known]
-        raw = data.tobytes()
-        units = [
-            MARK * (lead and self.dummy_prefix) + raw[a:b].decode().replace(" ", MARK)
-            for a, b, lead in zip(*(x[where[new]].tolist() for x in (start, end, leads)))
-        ]
-        self._learn([keys[i] for i in new], units)
-        unit = np.array([self._known[h] for h in keys], np.int64)[back]
-        first, size = np.array(self._first, np.int64)[unit], np.array(self._size, np.int64)[unit]
-        bounds = np.searchsorted(start, at)
-        total = np.concatenate([[0], np.cumsum(size)])[bounds]
-        differ = np.concatenate([[0], np.cumsum(~np.array(self._same, bool)[unit])])[bounds]
-        return take_runs(self._ids, first, size), np.diff(total), np.diff(differ) == 0
+
+class PieceCodec:
+    """Encodes and decodes in a worker process."""
+
+    def __init__(self, definition: str, spelled: list[bytes], dummy_prefix: bool, model: bytes):
+        self._tokenizer = Tokenizer.from_str(definition)
+        # Texts are normalised before they are cut into units, not after.
+        self._normalizer = self._tokenizer.normalizer
+        if self._normalizer:
+            self._tokenizer.normalizer = normalizers.Sequence([])
+        self.reference = SentencePieceProcessor(model_proto=model)
+        self._dummy_prefix = dummy_prefix
+        self._pieces = spelled
+        self._spelled = np.frombuffer(b"".join(spelled), np.uint8)
+        self._size = np.array([len(x) for x in spelled], np.int64)
+        self._first = np.cumsum(self._size) - self._size
+        self._units = UnitEncoder(self._encode_units, b" ")
+
+    def _encode_units(self, units: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        marked = [u.replace(" ", MARK) for u in units]
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(marked, add_special_tokens=False)]
+        expected = encode_spaced(self.reference, units) if self._dummy_prefix else self.reference.encode(units)
+        differs = [a != b for a, b in zip(found, expected)]
+        lost = [b"".join([self._pieces[i] for i in ids]) != u.encode() for ids, u in zip(found, units)]
+        return flat(found, differs, lost)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """(ids of all texts, ids per text, whether both libraries agree, whether the ids decode to the text)."""
+        texts = pc.fill_null(texts.cast(pa.string()), "")
+        given = texts
+        if self._normalizer:
+            given = pa.array([self._normalizer.normalize_str(t) for t in texts.to_pylist()], pa.string())
+        spaced = pc.if_else(pc.equal(given, ""), "", pc.binary_join_element_wise(" ", given, "")) if self._dummy_prefix else given
+        ids, counts, marks = self._units(spaced)
+        same = pc.equal(texts, given).to_numpy(zero_copy_only=False)
+        return ids, counts, ~marks[:, 0], same & ~marks[:, 1]
 
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
         """The text of every run of ids; bytes that make no character become U+FFFD."""
-        size = self.spelled_size[ids]
-        raw = take_runs(self.spelled, self.spelled_first[ids], size).tobytes()
+        size = self._size[ids]
+        raw = take_runs(self._spelled, self._first[ids], size).tobytes()
         ends = np.concatenate([[0], np.cumsum(size)])[np.concatenate([[0], np.cumsum(counts)])].tolist()
         texts = (raw[a:b] for a, b in zip(ends, ends[1:]))
-        return [(t[1:] if self.dummy_prefix and t[:1] == b" " else t).decode(errors="replace") for t in texts]
+        return [(t[1:] if self._dummy_prefix and t[:1] == b" " else t).decode(errors="replace") for t in texts]
 
 
-@lru_cache(maxsize=2)
-def piece_model(model: bytes) -> PieceModel:
-    return PieceModel(model)
+_codecs: dict[bytes, PieceCodec] = {}
 
 
-def _read(model_file: str) -> bytes:
-    with open(model_file, "rb") as f:
-        return f.read()
-
-
-def encode_pieces(text: Column, model_file: str) -> Column:
-    """(ids, parity, decodes_back) of a text.
+def _codec(parts: tuple) -> PieceCodec:
+    """This worker's codec of a model, made at first use; only the latest model's is kept."""
+    model = parts[-1]
+    if model not in _codecs:
+        _codecs.clear()
+        _codecs[model] = PieceCodec(*parts)
+    return _codecs[model]
 
-    parity tells whether both libraries give these ids, decodes_back whether the ids give
-    the same text again; that is checked here, so that no other process needs the model.
-    A null or empty text has no ids.  No begin or end ids are added, and strings that look
-    like control pieces are plain text.  `model_file` is read on the driver.
-    """
-    model = _read(model_file)
-
-    @F.arrow_udf("struct<ids: array<int>, parity: boolean, decodes_back: boolean>")
-    def encoded(texts: pa.Array) -> pa.Array:
-        ids, counts, parity, back = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], [np.zeros(0, bool)], []
-        for _, run in text_runs(texts):
-            parts = piece_model(model).encode(run)
-            for kept, part in zip((ids, counts, parity), parts):
-                kept.append(part)
-            back += [a == (b or "") for a, b in zip(piece_model(model).decode(*parts[:2]), run.to_pylist())]
-        offsets = np.cumsum(np.concatenate(counts)).astype(np.int32)
-        lists = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids)))
-        columns = [lists, pa.array(np.concatenate(parity)), pa.array(back, pa.bool_())]
-        return pa.StructArray.from_arrays(columns, ["ids", "parity", "decodes_back"])
 
-    return encoded(text)
+def codec_parts(model_file: str) -> tuple:
+    """What a worker process needs to encode with a SentencePiece model; read and built on the driver."""
+    with open(model_file, "rb") as f:
+        data = f.read()
+    model = PieceModel(data)
+    return model.definition, model.spelled, model.dummy_prefix, data
 
 
 def decode_pieces(ids: Column, model_file: str) -> Column:
     """The text that an array of ids stands for; no ids, or null, give an empty text."""
-    model = _read(model_file)
+    parts = codec_parts(model_file)
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:
-        counts = pa.compute.fill_null(pa.compute.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
-        flat = lists.flatten().to_numpy(zero_copy_only=False)
-        return pa.array(piece_model(model).decode(flat, counts), pa.string())
+        counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+        return pa.array(_codec(parts).decode(lists.flatten().to_numpy(zero_copy_only=False), counts), pa.string())
 
     return decoded(ids)
 
@@ -222,15 +190,27 @@ def decode_pieces(ids: Column, model_file: str) -> Column:
 def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
     """doc_id, ids, n_tokens, parity and decodes_back of every row of `docs` (doc_id, text).
 
-    decodes_back tells whether the ids give the same text again.  A text with U+2581 in it
-    doesn't, for that character stands for a space in every model.  Every row gives one
-    row, repeated ones too; other columns are not read.
+    No begin or end ids are added, and strings that look like control pieces are plain text.
+    A null or empty text has no ids.  parity tells whether the sentencepiece library gives
+    the same ids, and decodes_back whether they give the same text again.  A text with
+    U+2581 in it doesn't, for that character stands for a space in every model.  Every row
+    gives one row, repeated ones too; other columns are not read.
     """
-    encoded = docs.select("doc_id", encode_pieces(F.col("text"), model_file).alias("e"))
-    return encoded.select(
-        "doc_id",
-        F.col("e.ids").alias("ids"),
-        F.size("e.ids").cast("long").alias("n_tokens"),
-        F.col("e.parity").alias("parity"),
-        F.col("e.decodes_back").alias("decodes_back"),
+    parts = codec_parts(model_file)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for low, run in text_runs(batch["text"], RUN_BYTES):
+                ids, counts, parity, back = _codec(parts).encode(run)
+                offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32))
+                columns = [
+                    batch["doc_id"].slice(low, len(run)),
+                    pa.ListArray.from_arrays(offsets, pa.array(ids)),
+                    *(pa.array(x) for x in (counts, parity, back)),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "ids", "n_tokens", "parity", "decodes_back"])
+
+    doc_id = docs.select("doc_id").schema[0].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(
+        encode, f"doc_id {doc_id}, ids array<int>, n_tokens long, parity boolean, decodes_back boolean"
     )

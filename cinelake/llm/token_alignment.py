@@ -177,7 +177,7 @@ def align_texts(texts: pa.Array, definition: str, model: bytes) -> Alignment:
     sides = []
     sound = np.ones(len(texts), bool)
     for encoder, spelling in zip(encoders, spellings):
-        ids, counts = encoder(spaced)
+        ids, counts, _ = encoder(spaced)
         sound &= _same_bytes(spelling.spell(ids), _row_sums(spelling.size[ids], counts), data, at)
         sides.append((ids, counts))
     # Only texts that both tokenizers spell out keep their tokens.

@@ -90,7 +90,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
                     named = files.enter_context(pa.ipc.new_file(named, names.schema))
                 named.write_batch(names)
                 for _, run in text_runs(batch["text"]):
-                    found, counts = _encoder(definition)(run)
+                    found, counts, _ = _encoder(definition)(run)
                     ends = np.cumsum(counts + 1)
                     ids.write(np.insert(found, np.cumsum(counts), end_id).astype(f"<u{width}").tobytes())
                     offsets.write((tokens + ends - counts - 1).astype("<i8").tobytes())

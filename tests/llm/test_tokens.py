@@ -48,9 +48,19 @@ def test_sentence_pieces_round_trip(spark, tokenizer_file):
 
 
 def test_other_ids_of_the_sentencepiece_library_only_mark_the_text(tokenizer_file):
-    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as f:
-        model = sentence_pieces.PieceModel(f.read())
-    expected = model.reference.encode("Hello world")
-    model.reference = SimpleNamespace(encode=lambda units: [[0] for _ in units])
-    ids, _, parity = model.encode(pa.array(["Hello world"]))
-    assert (ids.tolist(), parity.tolist()) == (expected, [False])
+    codec = sentence_pieces.PieceCodec(*sentence_pieces.codec_parts(tokenizer_file("piece_bpe_32k.model")))
+    expected = codec.reference.encode("Hello world")
+    codec.reference = SimpleNamespace(encode=lambda units, **_: [[0] for _ in units])
+    ids, _, parity, back = codec.encode(pa.array(["Hello world"]))
+    assert (ids.tolist(), parity.tolist(), back.tolist()) == (expected, [False], [True])
+
+
+def test_odd_tables_encode_to_as_many_rows(spark, tokenizer_file):
+    file = tokenizer_file("piece_bpe_32k.model")
+    rows = [(1, "same"), (1, "same"), (None, "a mark \u2581 for a space")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sentence_pieces.encode_documents(docs, file)
+    assert sorted((r.doc_id or 0, r.decodes_back) for r in got.collect()) == [(0, False), (1, True), (1, True)]
+    texts = [r.t for r in got.select(sentence_pieces.decode_pieces(F.col("ids"), file).alias("t")).collect()]
+    assert sorted(texts) == ["a mark   for a space", "same", "same"]
+    assert sentence_pieces.encode_documents(docs.where("false"), file).count() == 0
