@@ -6,7 +6,7 @@ themselves take DataFrames and parameters and can be composed freely.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.plans import movies, quality
+from cinelake.plans import movies, quality, search
 from cinelake.plans import requests as request_log
 from cinelake.schemas import TITLES_FILE_PATTERN
 from cinelake.sources import landing
@@ -195,6 +195,10 @@ def cache_hit_rate_by_panel(spark: SparkSession, folder: str) -> DataFrame:
     return request_log.cache_hit_rate_by_panel(_requests(spark, folder))
 
 
+def aka_search_gain(spark: SparkSession, folder: str) -> DataFrame:
+    return search.aka_search_gain(*catalog_tables(spark, folder), _requests(spark, folder))
+
+
 def request_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return request_log.request_kpis(clean_movies(spark, folder), _requests(spark, folder))
 

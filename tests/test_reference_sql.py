@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from cinelake import jobs
-from cinelake.plans import movies, quality
+from cinelake.plans import movies, quality, search
 from cinelake.plans import requests as request_log
 from cinelake.sources import landing
 
@@ -26,6 +26,7 @@ CASES = {
     "late_notifications": landing.LATE_NOTIFICATIONS_SQL,
     "request_kpis": request_log.REQUEST_KPIS_SQL,
     "request_search_hits": request_log.REQUEST_SEARCH_HITS_SQL,
+    "aka_search_gain": search.AKA_SEARCH_GAIN_SQL,
 }
 TABLES = ["title_basics", "title_akas", "landing_events", "filter_requests"]
 
