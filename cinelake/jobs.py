@@ -14,8 +14,11 @@ from cinelake.sources.tables import catalog_tables, read_table
 
 
 def clean_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean view, which SQL in this session can read as `clean_movies` from then on."""
     titles, akas = catalog_tables(spark, folder)
-    return movies.clean_movies(titles, akas)
+    view = movies.clean_movies(titles, akas)
+    view.createOrReplaceTempView("clean_movies")
+    return view
 
 
 def kpi_summary(spark: SparkSession, folder: str) -> DataFrame:
