@@ -6,22 +6,31 @@ them, so the search merges the shortest lists only and probes the rest by binary
 in the candidates (DivideSkip):
 
  1. Count in how many documents each shingle occurs.  A shingle beyond COMMON of them has
-    a long list.  Long ones are marked in a bit table of fixed size.
- 2. Merge the lists of each set's n - T + 1 rarest shingles.  Equal sets are one entry.
- 3. Drop candidates whose parity bits show that too few shingles can be shared.
- 4. Probe: count a candidate pair's shared shingles in their sorted sets.
+    a long list.
+ 2. Take each set's n - T + 1 shingles of least rank: short lists first, then by hash.
+    Equal sets are one entry.
+ 3. Merge the short lists.  A pair that none of them gives shares common shingles only, so
+    it needs nearly all of both sets to be common.  Long lists give just the pairs whose
+    numbers of common shingles allow that.
+ 4. Drop candidates whose parity bits show that too few shingles can be shared.
+ 5. Probe: count a candidate pair's shared shingles in their sorted sets.
+
+Most sets have all they need of short lists in a small part of the hash range, so shingles
+are first counted there.  The sets that have not are kept, and their other shingles are
+counted among them: no other set is looked up by those.
 
 A group of near copies would give a candidate pair for any two of them.  Therefore each
-list first pairs its members with one leader only.  After those links have joined groups,
-only members of different groups are paired.  What is left out is joined already, and
-every link between different groups is found.
+list first pairs its members with one leader only, the one with the fewest shingles of its
+own.  After those links have joined groups, only members outside the leader's group are
+paired with the list.  What is left out is joined already, and every link between different
+groups is found.
 """
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.types import ArrayType, BooleanType, LongType
 
 from cinelake.llm.filters import HashFilter
 from cinelake.llm.words import gram_hashes, mix, split_words, text_runs
@@ -33,10 +42,9 @@ SHINGLE = 5
 # Two sets link when PARTS * shared >= LINKED * united.
 LINKED, PARTS = 4, 5
 # Documents that may hold a shingle before its list is a long one.
-COMMON = 256
-# Occurrences are counted for shingles in this share of the hash range, twice that which
-# the shortest lists are taken from when no shingle is common.
-COUNTED = np.uint64(int(2 * (1 - LINKED / PARTS) * 2**64))
+COMMON = 64
+# Every set's shingles below this hash are counted first: half as many again as most sets need.
+COUNTED = np.uint64(int(1.5 * (1 - LINKED / PARTS) * 2**64))
 
 
 def _shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -59,7 +67,7 @@ def _shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _occurrences(batches):
-    """(shingle, documents) of every run of texts, for the counted part of the hash range."""
+    """(shingle, documents) of every run of texts, for the part of the hash range that is counted first."""
     for batch in batches:
         for _, run in text_runs(batch.column(0)):
             _, grams = _shingle_sets(run)
@@ -74,10 +82,25 @@ def _parity_bits(grams: np.ndarray) -> bytes:
     return np.packbits(cells & 1, bitorder="little").tobytes()
 
 
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.array(values.view(np.int64)))
+
+
+def _wanted(n: np.ndarray) -> np.ndarray:
+    """How many lists of a set of n shingles hold every partner: n - T + 1."""
+    return n - -(-LINKED * n // PARTS) + 1
+
+
 def _signatures(text: Column, common: HashFilter) -> Column:
-    @F.arrow_udf("struct<key: long, n: int, rare: array<long>, bits: binary>")
+    """A text's set: its key, size, parity bits, and the lists to look it up in.
+
+    `grams` holds the whole set instead if too few of its shingles below COUNTED are rare.
+    """
+
+    @F.arrow_udf("struct<key: long, n: int, rare: array<long>, bits: binary, grams: binary>")
     def signatures(texts: pa.Array) -> pa.Array:
-        keys, sizes, rare, kept, bits = [], [], [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)], []
+        keys, sizes, rare, kept, bits, whole = [], [], [np.zeros(0, np.uint64)], [], [], []
         for _, run in text_runs(texts):
             row, grams = _shingle_sets(run)
             n = np.bincount(row, minlength=len(run))
@@ -85,28 +108,57 @@ def _signatures(text: Column, common: HashFilter) -> Column:
             sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(grams), dtype=np.uint64)])
             keys.append(mix(sums[first + n] - sums[first] + mix(n.astype(np.uint64))))
             sizes.append(n)
-            bits += [_parity_bits(grams[a : a + k]) for a, k in zip(first.tolist(), n.tolist())]
-            # The short lists come first, those of common shingles after them.
-            wanted = n - -(-LINKED * n // PARTS) + 1
-            long = common.may_hold(grams)
-            shorts = np.concatenate([[0], np.cumsum(~long)])
-            rank = np.where(long, np.arange(len(row)) - shorts[:-1], shorts[:-1])
-            before = np.where(long, first[row] - shorts[first[row]] - (shorts[(first + n)[row]] - shorts[first[row]]), shorts[first[row]])
-            pick = rank - before < wanted[row]
+            short = (grams < COUNTED) & ~common.may_hold(grams)
+            before = np.concatenate([[0], np.cumsum(short)])
+            enough = before[first + n] - before[first] >= _wanted(n)
+            pick = short & enough[row] & (before[:-1] - before[first][row] < _wanted(n)[row])
             rare.append(grams[pick])
             kept.append(np.bincount(row[pick], minlength=len(run)))
-        flat = lambda parts, kind: pa.array(np.concatenate([*parts, []]).astype(kind))
-        lists = pa.ListArray.from_arrays(
-            np.cumsum(np.concatenate(kept)).astype(np.int32), pa.array(np.concatenate(rare).view(np.int64))
-        )
-        key = pa.array(np.concatenate([*keys, np.zeros(0, np.uint64)]).view(np.int64))
+            for a, k, found in zip(first.tolist(), n.tolist(), enough.tolist()):
+                bits.append(_parity_bits(grams[a : a + k]))
+                whole.append(None if found or not k else grams[a : a + k].tobytes())
+        flat = lambda parts, kind: np.concatenate([*parts, np.zeros(0, kind)]).astype(kind)
         return pa.StructArray.from_arrays(
-            [key, flat(sizes, np.int32), lists, pa.array(bits, pa.binary())], ["key", "n", "rare", "bits"]
+            [
+                pa.array(flat(keys, np.uint64).view(np.int64)),
+                pa.array(flat(sizes, np.int32)),
+                _lists(np.concatenate(rare), flat(kept, np.int32)),
+                pa.array(bits, pa.binary()),
+                pa.array(whole, pa.binary()),
+            ],
+            ["key", "n", "rare", "bits", "grams"],
         )
 
     return signatures(text)
 
 
+@F.arrow_udf(ArrayType(LongType()))
+def _counted_later(sets: pa.Array) -> pa.Array:
+    """The shingles of whole sets that were not counted at first."""
+    grams = [np.frombuffer(x.as_buffer(), np.uint64) for x in sets]
+    grams = [g[g >= COUNTED] for g in grams]
+    return _lists(np.concatenate([*grams, np.zeros(0, np.uint64)]), np.array([len(g) for g in grams], np.int32))
+
+
+def _ranked(sets: Column, common: HashFilter, common_later: HashFilter) -> Column:
+    """The lists to look a whole set up in, short and long ones, and how many of its shingles are common."""
+
+    @F.arrow_udf("struct<rare: array<long>, long: array<long>, n_common: int>")
+    def ranked(sets: pa.Array) -> pa.Array:
+        rare, long, n_common = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], []
+        for x in sets:
+            grams = np.frombuffer(x.as_buffer() if x.is_valid else b"", np.uint64)
+            held = np.where(grams < COUNTED, common.may_hold(grams), common_later.may_hold(grams))
+            wanted = int(_wanted(np.array(len(grams)))) if len(grams) else 0
+            rare.append(grams[~held][:wanted])
+            long.append(grams[held][: wanted - len(rare[-1])])
+            n_common.append(int(held.sum()))
+        lists = [_lists(np.concatenate(x), np.array([len(g) for g in x[1:]], np.int32)) for x in (rare, long)]
+        return pa.StructArray.from_arrays([*lists, pa.array(n_common, pa.int32())], ["rare", "long", "n_common"])
+
+    return ranked(sets)
+
+
 @F.arrow_udf(BooleanType())
 def _may_link(n_a: pa.Array, bits_a: pa.Array, n_b: pa.Array, bits_b: pa.Array) -> pa.Array:
     """Whether two sets can link: every parity bit that differs stands for a shingle that only one has."""
@@ -154,10 +206,28 @@ def _linked(sets_a: pa.Array, sets_b: pa.Array) -> pa.Array:
 class _Sets:
     """The distinct shingle sets of a table and the means to verify pairs of them."""
 
-    def __init__(self, docs: DataFrame, marked: DataFrame):
+    def __init__(self, docs: DataFrame, marked: DataFrame, common: HashFilter):
         self.docs, self.marked = docs, marked
-        sets = marked.where("n > 0").select("key", "n", "rare", "bits").dropDuplicates(["key"])
+        sets = marked.where("n > 0").select("key", "n", "rare", "bits", "grams").dropDuplicates(["key"])
         self.table = materialize(sets, "shingle-sets")
+        whole = self.table.where("grams is not null")
+        later = whole.select(F.explode(_counted_later("grams")).alias("shingle")).groupBy("shingle").count()
+        self._ranks = (common, HashFilter(later.where(F.col("count") > COMMON).select("shingle")))
+
+    def lists(self) -> DataFrame:
+        """(shingle, key, n, most, own): the entries of all lists that sets are looked up in.
+
+        `most` is how many shingles a set can share with a partner that only this list gives,
+        `own` how many are not known to be common.
+        """
+        found = self.table.where("grams is null").select(F.explode("rare").alias("shingle"), "key", "n")
+        found = found.select("*", F.col("n").alias("most"), F.col("n").alias("own"))
+        ranked = self.table.where("grams is not null").select("key", "n", _ranked(F.col("grams"), *self._ranks).alias("r"))
+        entry = lambda most: lambda s: F.struct(s.alias("shingle"), most.alias("most"))
+        entries = F.concat(F.transform("r.rare", entry(F.col("n"))), F.transform("r.long", entry(F.col("r.n_common"))))
+        own = (F.col("n") - F.col("r.n_common")).alias("own")
+        ranked = ranked.select("key", "n", own, F.explode(entries).alias("e"))
+        return found.unionByName(ranked.select("e.shingle", "key", "n", "e.most", "own"))
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) of set keys that link."""
@@ -187,6 +257,11 @@ class _Sets:
         return both.where(_linked("s", "t")).select("a", "b")
 
 
+def _enough(most_a: str, n_a: str, most_b: str, n_b: str) -> Column:
+    """Whether two sets can link if they share no more than `most` of either."""
+    return (PARTS + LINKED) * F.least(most_a, most_b) >= LINKED * (F.col(n_a) + F.col(n_b))
+
+
 def shingle_groups(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of `docs` (doc_id, text).
 
@@ -200,26 +275,36 @@ def shingle_groups(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     counts = docs.select("text").mapInArrow(_occurrences, "shingle long, n long")
     common = counts.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") > COMMON)
-    marks = _signatures(F.col("text"), HashFilter(common.select("shingle")))
+    common = HashFilter(common.select("shingle"))
+    marks = _signatures(F.col("text"), common)
     marked = docs.select("doc_id", F.xxhash64("text").alias("text_key"), marks.alias("m"))
     marked = materialize(marked.select("doc_id", "text_key", "m.*"), "shingle-signatures")
-    sets = _Sets(docs, marked)
+    sets = _Sets(docs, marked, common)
 
-    lists = sets.table.select(F.explode("rare").alias("shingle"), "key", "n")
-    leaders = lists.groupBy("shingle").agg(F.min("key").alias("leader"), F.max("key").alias("last"))
-    leaders = leaders.where("leader != last").select("shingle", "leader")
-    shared = materialize(lists.join(leaders, "shingle"), "shingle-lists")
-    star = shared.where("key != leader").select(F.col("key").alias("a"), F.col("leader").alias("b")).distinct()
-    links = materialize(sets.verified(materialize(star, "shingle-pairs")), "shingle-links")
+    lists = sets.lists()
+    first = F.min(F.struct("own", (-F.col("n")).alias("less"), "key", "most")).alias("first")
+    leaders = lists.groupBy("shingle").agg(first, F.count(F.lit(1)).alias("held")).where("held > 1")
+    leaders = leaders.select(
+        "shingle", F.col("first.key").alias("b"), (-F.col("first.less")).alias("n_b"), F.col("first.most").alias("most_b")
+    )
+    shared = materialize(lists.drop("own").join(leaders, "shingle"), "shingle-lists")
+    star = shared.where(_enough("most", "n", "most_b", "n_b") & (F.col("key") != F.col("b")))
+    star = materialize(star.select(F.col("key").alias("a"), "b").distinct(), "shingle-pairs")
+    links = materialize(sets.verified(star), "shingle-links")
 
     groups = link_components(links).withColumnsRenamed({"node": "key", "component": "own"})
     grouped = spread_join(shared, groups, ["key"], "left").withColumn("own", F.coalesce("own", "key"))
-    grouped = materialize(grouped, "shingle-lists")
-    apart = grouped.groupBy("shingle").agg(F.min("own").alias("x"), F.max("own").alias("y")).where("x != y")
-    split = grouped.where("key != leader").join(apart.select("shingle"), "shingle")
-    other = split.select("shingle", F.col("key").alias("b"), F.col("own").alias("own_b"), F.col("n").alias("n_b"))
-    close = (F.col("n") * PARTS >= F.col("n_b") * LINKED) & (F.col("n_b") * PARTS >= F.col("n") * LINKED)
-    rest = split.join(other, "shingle").where((F.col("key") < F.col("b")) & (F.col("own") != F.col("own_b")) & close)
+    grouped = materialize(grouped.select("shingle", "key", "n", "most", "own", "b"), "shingle-lists")
+    # The leader's group has no unknown links within itself; members outside of it meet the whole list.
+    led = grouped.where("key = b").select("shingle", F.col("own").alias("led"))
+    grouped = spread_join(grouped.drop("b"), led, ["shingle"])
+    outside = grouped.where("own != led").select(
+        "shingle", F.col("key").alias("b"), F.col("n").alias("n_b"), F.col("most").alias("most_b"), F.col("own").alias("own_b")
+    )
+    once = (F.col("own") == F.col("led")) | (F.col("key") < F.col("b"))
+    rest = spread_join(grouped, outside, ["shingle"]).where(
+        (F.col("own") != F.col("own_b")) & once & _enough("most", "n", "most_b", "n_b")
+    )
     rest = materialize(rest.select(F.col("key").alias("a"), "b").distinct(), "shingle-pairs")
     links = links.unionByName(sets.verified(rest))
 
