@@ -117,9 +117,9 @@ def labelled_words(marked: DataFrame) -> DataFrame:
 
 def _pairs(word: Column) -> Column:
     """A number for each character and the one before it; the first one follows character 0."""
-    code = lambda i: F.ascii(F.substring(word, i, F.lit(1)))
-    before = lambda i: F.when(i > 1, code(F.greatest(i - 1, F.lit(1)))).otherwise(0)
-    return F.transform(F.sequence(F.lit(1), F.length(word)), lambda i: before(i) * ASCII + code(i))
+    codes = F.transform(F.regexp_extract_all(word, F.lit("."), F.lit(0)), F.ascii)
+    before = F.slice(F.concat(F.array(F.lit(0)), codes), F.lit(1), F.length(word))
+    return F.zip_with(before, codes, lambda b, c: b * ASCII + c)
 
 
 def train(words: DataFrame) -> Column:
