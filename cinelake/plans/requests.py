@@ -217,6 +217,20 @@ def _term_sets(requests: DataFrame) -> DataFrame:
     )
 
 
+def genre_set_matches(strings: DataFrame, term_sets: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys, terms, g) for every string g of a key that contains one of the key's terms.
+
+    strings: distinct (keys, g).  term_sets: distinct (keys, terms).  A set only meets the
+    strings of its own key, never all strings that some other key has.
+    """
+    if keys:
+        holds = F.exists("terms", lambda term: F.col("g").contains(term))
+        return term_sets.join(strings, keys).where(holds).select(*keys, "terms", "g")
+    unnested = term_sets.select("terms", F.explode("terms").alias("gterm"))
+    matches = genre_term_matches(strings, unnested.select(F.col("gterm").alias("term")).distinct())
+    return unnested.join(matches.withColumnRenamed("term", "gterm"), "gterm").select("terms", "g").distinct()
+
+
 def _cells_by_terms(rows: DataFrame, term_sets: DataFrame, keys: list[str]) -> DataFrame:
     """Per (keys, terms, release_year): rows passing the genre condition of each term set.
 
@@ -232,12 +246,13 @@ def _cells_by_terms(rows: DataFrame, term_sets: DataFrame, keys: list[str]) -> D
         all_rows = rows.withColumn("terms", F.array().cast("array<string>")).join(
             no_terms.select("terms").distinct(), "terms", "left_semi"
         )
-    unnested = with_terms.select(*keys, "terms", F.explode("terms").alias("gterm"))
-    distinct_terms = unnested.select(F.col("gterm").alias("term")).distinct()
-    gs = rows.where(F.col("g").isNotNull()).select("g").distinct()
-    matches = genre_term_matches(gs, distinct_terms).withColumnRenamed("term", "gterm")
-    set_strings = unnested.join(matches, "gterm").select(*keys, "terms", "g").distinct()
-    matched_rows = rows.join(set_strings, [*keys, "g"])
+    strings = rows.where(F.col("g").isNotNull()).select(*keys, "g").distinct()
+    set_strings = genre_set_matches(strings, with_terms, keys)
+    if keys:
+        # Spread by both first: few sets and strings can stand for very many rows.
+        set_strings = set_strings.repartition(shuffle_partitions(rows.sparkSession), *keys, "g")
+        rows = rows.hint("shuffle_merge")
+    matched_rows = set_strings.join(rows, [*keys, "g"])
     both = all_rows.select(*keys, "terms", "release_year", "n", "rt_sum", "rt_n").unionByName(
         matched_rows.select(*keys, "terms", "release_year", "n", "rt_sum", "rt_n")
     )
