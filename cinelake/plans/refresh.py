@@ -129,9 +129,18 @@ def _with_new_akas(wh: Warehouse, source: DataFrame, table: str) -> tuple[Stored
     return stored, MergeCounts(before, inserted, 0, before + inserted)
 
 
+def _read_once(wh: Warehouse, source: DataFrame, table: str) -> DataFrame:
+    """The rows to merge into `table`, stored first: a merge reads them two or three times.
+
+    Landed files are compressed text, which each of these readings would parse again.
+    """
+    return wh.read(wh.store(f"merged_into_{table}", source))
+
+
 def upsert_titles(wh: Warehouse, source: DataFrame, null_safe: bool = False,
                   table: str = "title_basics") -> MergeCounts:
-    """Write the upserted titles table; fails before writing on a repeated source id."""
+    """Write the upserted titles table; fails before writing it on a repeated source id."""
+    source = _read_once(wh, source, table)
     require_unique_keys(source, TITLE_KEY)
     stored, counts = _upserted(wh, source, null_safe, table)
     wh.commit({table: stored})
@@ -140,7 +149,7 @@ def upsert_titles(wh: Warehouse, source: DataFrame, null_safe: bool = False,
 
 def insert_new_akas(wh: Warehouse, source: DataFrame, table: str = "title_akas") -> MergeCounts:
     """Write the akas table with the source's new-key rows appended."""
-    stored, counts = _with_new_akas(wh, source, table)
+    stored, counts = _with_new_akas(wh, _read_once(wh, source, table), table)
     wh.commit({table: stored})
     return counts
 

@@ -208,3 +208,22 @@ def test_drift_of_equal_and_of_disjoint_columns(spark):
     assert (found["tconst"].rows_before, found["tconst"].rows_after, found["tconst"].nulls_after) == (12, 24, 4)
     empty = column_drift(old, old.where("false")).collect()
     assert len(empty) == 9 and all(r.distance is None and r.rows_after == 0 for r in empty)
+
+
+def test_merges_read_their_source_once(spark, scratch):
+    wh = Warehouse(spark, scratch, f"once_{uuid.uuid4().hex[:8]}")
+    wh.write("title_basics", titles(spark))
+    wh.write("title_akas", akas(spark))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for pdf in batches:
+            read.add(len(pdf))
+            yield pdf
+
+    new_titles = titles(spark).where("tconst = 'tt1' or tconst is null")
+    refresh.upsert_titles(wh, new_titles.mapInPandas(counted, TITLES))
+    assert read.value == new_titles.count() == 3
+    refresh.insert_new_akas(wh, akas(spark).mapInPandas(counted, AKAS))
+    assert read.value == 3 + akas(spark).count()
+    assert wh.table("title_basics").count() == titles(spark).count() + 2
