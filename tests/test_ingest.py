@@ -4,6 +4,8 @@ import datetime as dt
 import gzip
 import os
 
+import pyarrow as pa
+
 from cinelake.plans.ingest import SnapshotLoad, header_drift, null_token_profile, ragged_row_profile
 from cinelake.sources import landing, tsv
 
@@ -114,3 +116,10 @@ def test_paths_with_spaces_and_signs_are_exact(spark, scratch):
         f.write("header\nline\n")
     lines = tsv.read_lines(spark, root, [key]).collect()
     assert [(r.path, r.line_no, r.line) for r in lines] == [(key, 1, "header"), (key, 2, "line")]
+
+
+def test_lines_are_numbered_by_column_across_batches():
+    files = [["a", "a", "b"], [], ["b", "c", "b", "a"]]
+    batches = [pa.RecordBatch.from_pydict({"file": pa.array(f, pa.string()), "line": pa.array(f, pa.string())}) for f in files]
+    numbered = [b["line_no"].to_pylist() for b in tsv._number_lines(iter(batches))]
+    assert numbered == [[1, 2, 1], [], [2, 1, 3, 3]]
