@@ -6,13 +6,14 @@ from the scores, or a BPE model whose merges are ordered by them.
 
 No piece reaches past a space into the next word, so a text's ids are those of its units:
 each unit is a word with the spaces before it, and the first one gets the marker of the
-text's start.  Units are encoded in multithreaded batches.  A unit that is new to a worker
+text's start.  Units are encoded in batches of bounded size.  A unit that is new to a worker
 process is checked there: against the sentencepiece library, and by decoding its ids.
 Should a check fail, the texts with that unit are marked.
 
 The tokenizer is built once, on the driver, and sent to the workers.
 """
 
+import os
 import struct
 from collections.abc import Iterator
 
@@ -33,6 +34,8 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 # Text that a worker process encodes at once, whole texts at least.
 RUN_BYTES = 1 << 19
+# New units that go through both libraries at once: what these return takes a kilobyte for each.
+UNITS = 4096
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -114,6 +117,8 @@ class PieceCodec:
     """Encodes and decodes in a worker process."""
 
     def __init__(self, definition: str, spelled: list[bytes], dummy_prefix: bool, model: bytes):
+        # Spark gives every core a task of its own. More threads in each only hold more memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         # Texts are normalised before they are cut into units, not after.
         self._normalizer = self._tokenizer.normalizer
@@ -128,6 +133,10 @@ class PieceCodec:
         self._units = UnitEncoder(self._encode_units, b" ")
 
     def _encode_units(self, units: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        parts = [self._encode_part(units[i : i + UNITS]) for i in range(0, max(len(units), 1), UNITS)]
+        return tuple(np.concatenate(x) for x in zip(*parts))
+
+    def _encode_part(self, units: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         marked = [u.replace(" ", MARK) for u in units]
         found = [e.ids for e in self._tokenizer.encode_batch_fast(marked, add_special_tokens=False)]
         expected = encode_spaced(self.reference, units) if self._dummy_prefix else self.reference.encode(units)

@@ -64,3 +64,20 @@ def test_odd_tables_encode_to_as_many_rows(spark, tokenizer_file):
     texts = [r.t for r in got.select(sentence_pieces.decode_pieces(F.col("ids"), file).alias("t")).collect()]
     assert sorted(texts) == ["a mark   for a space", "same", "same"]
     assert sentence_pieces.encode_documents(docs.where("false"), file).count() == 0
+
+
+def test_libraries_get_a_bounded_number_of_new_words_at_once(tokenizer_file):
+    codec = sentence_pieces.PieceCodec(*sentence_pieces.codec_parts(tokenizer_file("piece_bpe_32k.model")))
+    library, sizes = codec.reference, []
+
+    class Counted:
+        def encode(self, texts, **options):
+            sizes.append(len(texts) if isinstance(texts, list) else 1)
+            return library.encode(texts, **options)
+
+    codec.reference = Counted()
+    text = " ".join(f"word{n}" for n in range(2 * sentence_pieces.UNITS + 5))
+    ids, counts, parity, back = codec.encode(pa.array([text]))
+    assert ids.tolist() == library.encode(text) and counts.tolist() == [len(ids)]
+    assert parity.all() and back.all()
+    assert max(sizes) == sentence_pieces.UNITS
