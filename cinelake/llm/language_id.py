@@ -121,8 +121,9 @@ def identify_languages(rows: DataFrame, text: Column, declared: Column, host: Co
     seen = seen.withColumn("own", F.when(F.array_max("text") > 0, best(F.col("text"))))
 
     one_of = F.array(*(F.count(F.when(F.col("own") == k, 1)) for k in range(size))).cast("array<double>")
-    small = seen.where("own is not null").groupBy("said", *(f"level{n}" for n in LEVELS)).agg(one_of.alias("n"))
-    small = materialize(small, "language-counts")
+    small = seen.groupBy("said", *(f"level{n}" for n in LEVELS)).agg(one_of.alias("n"))
+    # Groups without a language go here: a filter on `own` would read every text once more, in a second worker process.
+    small = materialize(small.where(F.array_max("n") > 0), "language-counts")
     total = F.array(*(F.sum(F.get("n", F.lit(k))) for k in range(size))).cast("array<double>")
     trust = np.full((size + 1, size), 0.5)
     for r in small.groupBy("said").agg(total.alias("n")).collect():  # one row a language, and one for none

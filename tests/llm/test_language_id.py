@@ -41,3 +41,17 @@ def test_page_markup(spark):
     labelled = spark.createDataFrame([(EN, "en"), (DE, "de")], "text string, lang string")
     got = {r.page_id: r.language for r in language_id.page_languages(pages, labelled).collect()}
     assert got[1] == "en" and set(got) == {1, 2}
+
+
+def test_counting_languages_reads_each_text_once(spark, monkeypatch):
+    plans = {}
+    store = language_id.materialize
+
+    def stored(df, name):
+        plans.setdefault(name, df._jdf.queryExecution().executedPlan().toString())
+        return store(df, name)
+
+    monkeypatch.setattr(language_id, "materialize", stored)
+    rows = [(1, EN, "en", "a.example.org", None), (2, None, "de", "b.example.org", None)]
+    assert _identify(spark, rows, [(EN, "en"), (DE, "de")])[1] == ("en", False)
+    assert plans["language-counts"].count("ArrowEvalPython") == 1
